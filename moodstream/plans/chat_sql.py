@@ -57,8 +57,9 @@ def utf16_len(s: str) -> str:
 
 MESSAGES = f"""
 msgs AS (
-  SELECT topic, "partition", "offset", any_value(key) AS key, {decoded('any_value(value)')} AS text
-  FROM topic_records GROUP BY topic, "partition", "offset"
+  SELECT topic, "partition", "offset", key, {decoded('value')} AS text
+  FROM (SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value
+        FROM topic_records GROUP BY topic, "partition", "offset")
 )"""
 
 SENTS = f"""
