@@ -120,3 +120,50 @@ def match_boxes(
     return joined.where(
         S.inside(F.col("lon"), F.col("lat"), F.col("west"), F.col("south"), F.col("east"), F.col("north"))
     ).select(*item_keys, *box_keys)
+
+
+# -- versioned rules ------------------------------------------------------------
+
+def version_terms(versions: DataFrame) -> DataFrame:
+    """(version_id, term_pos, n_words, word) of every term of every rule version."""
+    rows = versions.select(
+        "version_id",
+        F.posexplode(F.coalesce(F.col("terms"), F.array().cast("array<string>"))).alias("term_pos", "term"),
+    )
+    return exploded_terms(rows, ["version_id", "term_pos"])
+
+
+def version_cells(versions: DataFrame) -> DataFrame:
+    """Grid cells of every valid box of every rule version (null lists are empty)."""
+    rows = versions.select("version_id", F.posexplode(F.col("boxes")).alias("box_pos", "b")).select(
+        "version_id", "box_pos", "b.west", "b.south", "b.east", "b.north"
+    )
+    return box_cells(rows, ["version_id", "box_pos"])
+
+
+def match_rule_versions(items: DataFrame, item_keys: list[str], versions: DataFrame) -> DataFrame:
+    """(item_keys.., version_id, by_term, by_box) for items kept by their version.
+
+    ``items`` carries ``version_id`` (the version in force for the item),
+    distinct ``words`` and a point ``lon``/``lat``.  An item is kept when a
+    term of its version matches or its point lies in a valid box of it.
+    """
+    keyed = items.select(*item_keys, "version_id")
+    by_term = (
+        match_terms(items, item_keys, "words", version_terms(versions), ["term_pos"], join_keys=["version_id"])
+        .select(*item_keys).distinct().withColumn("by_term", F.lit(True))
+    )
+    by_box = (
+        match_boxes(items, item_keys, version_cells(versions), ["box_pos"], join_keys=["version_id"])
+        .select(*item_keys).distinct().withColumn("by_box", F.lit(True))
+    )
+    return (
+        keyed.join(by_term, item_keys, "left")
+        .join(by_box, item_keys, "left")
+        .select(
+            *item_keys, "version_id",
+            F.coalesce(F.col("by_term"), F.lit(False)).alias("by_term"),
+            F.coalesce(F.col("by_box"), F.lit(False)).alias("by_box"),
+        )
+        .where(F.col("by_term") | F.col("by_box"))
+    )

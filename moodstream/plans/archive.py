@@ -138,30 +138,7 @@ def track_or_locate(spark: SparkSession, base_dir: str) -> DataFrame:
         "version_id", rule_version_at(versions, F.col("created_at"))
     ).where(F.col("version_id").isNotNull())
 
-    term_rows = versions.select(
-        "version_id", F.posexplode(F.coalesce(F.col("terms"), F.array().cast("array<string>"))).alias("term_pos", "term")
-    )
-    terms = FL.exploded_terms(term_rows, ["version_id", "term_pos"])
-    by_term = FL.match_terms(cur, ["status_id"], "words", terms, ["term_pos"], join_keys=["version_id"]) \
-        .select("status_id").distinct().withColumn("by_term", F.lit(True))
-
-    box_rows = versions.select("version_id", F.posexplode(F.col("boxes")).alias("box_pos", "b")).select(
-        "version_id", "box_pos", "b.west", "b.south", "b.east", "b.north")
-    cells = FL.box_cells(box_rows, ["version_id", "box_pos"])
-    by_box = FL.match_boxes(cur, ["status_id"], cells, ["box_pos"], join_keys=["version_id"]) \
-        .select("status_id").distinct().withColumn("by_box", F.lit(True))
-
-    return (
-        cur.select("status_id", "version_id")
-        .join(by_term, "status_id", "left")
-        .join(by_box, "status_id", "left")
-        .select(
-            "status_id", "version_id",
-            F.coalesce(F.col("by_term"), F.lit(False)).alias("by_term"),
-            F.coalesce(F.col("by_box"), F.lit(False)).alias("by_box"),
-        )
-        .where(F.col("by_term") | F.col("by_box"))
-    )
+    return FL.match_rule_versions(cur, ["status_id"], versions)
 
 
 # -- sentiment reports --------------------------------------------------------

@@ -43,19 +43,19 @@ cls AS (
 SCORED = ",".join([CURRENT, WEIGHTS, STATUS_CLASS])
 
 
-def _words(expr: str) -> str:
+def words_of(expr: str) -> str:
     return f"coalesce(regexp_extract_all(lower({expr}), '{WORD_RE}'), [])"
 
 
 def _item_words(items: str, fields: list[str]) -> str:
     joined = " || ' ' || ".join(f"coalesce(e.{f}, '')" for f in fields)
-    return f"coalesce(flatten(list_transform({items}, lambda e: {_words(joined)})), [])"
+    return f"coalesce(flatten(list_transform({items}, lambda e: {words_of(joined)})), [])"
 
 
 STATUS_WORDS = f"""
 st_words AS (
   SELECT status_id, list_distinct(list_concat(
-    {_words('text')},
+    {words_of('text')},
     {_item_words('entities.urls', ['expanded_url', 'display_url'])},
     {_item_words('entities.media', ['expanded_url', 'display_url'])},
     {_item_words('entities.hashtags', ['text'])},
@@ -65,7 +65,7 @@ st_words AS (
 
 TERMS = f"""
 terms AS (
-  SELECT term_id, list_distinct({_words('term')}) AS tw FROM watch_terms WHERE len({_words('term')}) > 0
+  SELECT term_id, list_distinct({words_of('term')}) AS tw FROM watch_terms WHERE len({words_of('term')}) > 0
 )"""
 
 POINT = """
@@ -101,9 +101,9 @@ ver AS (
   ) WHERE rn = 1
 ),
 vterms AS (
-  SELECT version_id, list_distinct({_words('term')}) AS tw
+  SELECT version_id, list_distinct({words_of('term')}) AS tw
   FROM (SELECT version_id, unnest(coalesce(terms, [])) AS term FROM rule_versions)
-  WHERE len({_words('term')}) > 0
+  WHERE len({words_of('term')}) > 0
 ),
 vboxes AS (
   SELECT version_id, b.west AS west, b.south AS south, b.east AS east, b.north AS north

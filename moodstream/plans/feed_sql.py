@@ -101,7 +101,7 @@ _CREATED = (
     "AT TIME ZONE 'UTC' AS TIMESTAMP) END"
 )
 
-_POINT_OK = (
+POINT_OK = (
     "(json_array_length(j, '$.coordinates.coordinates') = 2 "
     "AND json_type(j, '$.coordinates.coordinates[0]') <> 'NULL' "
     "AND json_type(j, '$.coordinates.coordinates[1]') <> 'NULL')"
@@ -118,8 +118,8 @@ statuses AS (
     {_text('$.text')} AS text,
     {_text('$.lang')} AS lang,
     TRY_CAST({_text('$.in_reply_to_status_id')} AS BIGINT) AS reply_to,
-    CASE WHEN {_POINT_OK} THEN CAST(json_extract(j, '$.coordinates.coordinates[0]') AS DOUBLE) END AS lon,
-    CASE WHEN {_POINT_OK} THEN CAST(json_extract(j, '$.coordinates.coordinates[1]') AS DOUBLE) END AS lat,
+    CASE WHEN {POINT_OK} THEN CAST(json_extract(j, '$.coordinates.coordinates[0]') AS DOUBLE) END AS lon,
+    CASE WHEN {POINT_OK} THEN CAST(json_extract(j, '$.coordinates.coordinates[1]') AS DOUBLE) END AS lat,
     {_list_of('$.entities.hashtags', 'text')} AS hashtags,
     {_list_of('$.entities.user_mentions', 'screen_name')} AS mentions,
     list_concat({_list_of('$.entities.urls', 'expanded_url')},
