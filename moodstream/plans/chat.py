@@ -173,3 +173,39 @@ def scored_message_table(spark: SparkSession, base_dir: str, out_dir: str | None
         *POS, T.decode_utf8(F.col("key")).alias("account"), "sentiment", "status", "utf16_length")
     s.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+# -- per-batch sinks -------------------------------------------------------------
+
+def write_batch_counts(counts: DataFrame, sink_dir: str) -> None:
+    """Write sparse (batch_id, sentiment, n) counts to the sink.
+
+    The sink is partitioned by the hour of the batch and written with dynamic
+    partition overwrite: a write replaces the hours it holds and leaves the
+    others.  ``counts`` must therefore hold whole hours (a backfill does);
+    writing the same batches again replaces their rows rather than adding.
+    """
+    (
+        counts.withColumn("batch_hour", F.floor(F.col("batch_id") / 3600).cast("bigint"))
+        .repartition("batch_hour")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_hour")
+        .parquet(sink_dir)
+    )
+
+
+def batch_sink(spark: SparkSession, base_dir: str, sink_dir: str | None = None) -> DataFrame:
+    """Write every one-second batch's sparse class counts to the sink and read them back."""
+    sink_dir = sink_dir or job_dir(spark, "batch_sink")
+    write_batch_counts(batch_counts(spark, base_dir), sink_dir)
+    return spark.read.parquet(sink_dir).select("batch_id", "sentiment", "n")
+
+
+def totals_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five lines ``Acc <class>: <total>`` after every non-empty one-second batch."""
+    totals = running_totals(spark, base_dir)
+    return totals.select(
+        "batch_id", "sentiment",
+        F.format_string("Acc %d: %d", F.col("sentiment"), F.col("total")).alias("line"),
+    )

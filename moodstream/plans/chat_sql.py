@@ -207,3 +207,9 @@ CHAT_SENTIMENT_BACKFILL_SQL = f"""
 SELECT batch_id, CAST(sentiment AS INTEGER) AS sentiment, n,
        CAST(sum(n) OVER (PARTITION BY sentiment ORDER BY batch_id) AS BIGINT) AS total
 FROM grid"""
+
+TOTALS_REPORT_SQL = f"""
+{_DENSE}
+SELECT batch_id, CAST(sentiment AS INTEGER) AS sentiment,
+       'Acc ' || sentiment || ': ' || CAST(sum(n) OVER (PARTITION BY sentiment ORDER BY batch_id) AS BIGINT) AS line
+FROM grid"""

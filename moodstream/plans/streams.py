@@ -31,7 +31,7 @@ from moodstream.streaming import totals as TT
 from moodstream.streaming.sources import folder_stream, table_stream
 
 
-def _lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
+def stream_lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
     lex = Lexicon.from_table(table(spark, base_dir, "lexicon"))
     if lex.inline is None:
         raise ValueError("streams score with an inline lexicon; this one is above the inline bound")
@@ -75,7 +75,7 @@ def chat_sentiment_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Five rows (sentiment, name, total) after the whole chat log is consumed."""
     out_dir = out_dir or fresh_dir(spark, "chat_sentiment_stream")
     records = table_stream(spark, base_dir, "topic_records")
-    _wait(start_chat_sentiment(spark, records, _lexicon(spark, base_dir), out_dir, "availableNow"))
+    _wait(start_chat_sentiment(spark, records, stream_lexicon(spark, base_dir), out_dir, "availableNow"))
     return TT.latest_totals(spark, out_dir)
 
 
@@ -88,7 +88,7 @@ def dedupe_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None
     out_dir = out_dir or fresh_dir(spark, "dedupe_stream")
     records = table_stream(spark, base_dir, "topic_records")
     unique = topics.subscribe(records, CHAT_SUBSCRIPTION).dropDuplicates(topics.POSITION)
-    scored = score_records(unique, _lexicon(spark, base_dir)).select("sentiment")
+    scored = score_records(unique, stream_lexicon(spark, base_dir)).select("sentiment")
     _wait(TT.start_class_totals(scored, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
     return TT.latest_totals(spark, out_dir).select("sentiment", "total")
 
@@ -101,7 +101,7 @@ def account_totals_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or fresh_dir(spark, "account_totals_stream")
     records = table_stream(spark, base_dir, "topic_records")
-    scored = score_records(records, _lexicon(spark, base_dir)).select(
+    scored = score_records(records, stream_lexicon(spark, base_dir)).select(
         T.decode_utf8(F.col("key")).alias("account"), "sentiment"
     )
     keys = ["account", "sentiment"]
@@ -120,7 +120,7 @@ def windowed_sentiment_stream(
     """
     out_dir = out_dir or fresh_dir(spark, "windowed_sentiment_stream")
     records = table_stream(spark, base_dir, "topic_records")
-    scored = score_records(records, _lexicon(spark, base_dir)).where(F.col("timestamp") >= F.lit("1970-01-01"))
+    scored = score_records(records, stream_lexicon(spark, base_dir)).where(F.col("timestamp") >= F.lit("1970-01-01"))
     ts = scored.select(F.col("timestamp").cast("timestamp").alias("ts"), "sentiment")
     counts = (
         ts.withWatermark("ts", delay)
@@ -175,7 +175,7 @@ def feed_sentiment_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Running class totals of the status lines of the feed stream."""
     out_dir = out_dir or fresh_dir(spark, "feed_sentiment_stream")
     st = feed.statuses_of(table_stream(spark, base_dir, "feed_lines")).select("text")
-    scored = score_messages(st, _lexicon(spark, base_dir)).select("sentiment")
+    scored = score_messages(st, stream_lexicon(spark, base_dir)).select("sentiment")
     _wait(TT.start_class_totals(scored, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
     return TT.latest_totals(spark, out_dir)
 
