@@ -10,8 +10,8 @@ occurrences (0 for unknown tokens).  The score maps to a class:
     score >= 3  -> 4 very positive
 
 The lexicon is data.  When it is small (its size is counted first) it is
-turned into a map literal and every score is computed inside the row: no
-shuffle, and the same expression works on a stream.  A lexicon above the
+turned into an inline hash table literal and every score is computed inside
+the row: no shuffle, and the same expression works on a stream.  A lexicon above the
 bound is never sent through the driver; ``score_sentences_by_join`` scores
 by joining exploded tokens against it instead.
 """
@@ -29,7 +29,7 @@ from moodstream.functions import text as T
 CLASS_NAMES = ["very negative", "negative", "neutral", "positive", "very positive"]
 
 # Largest lexicon (distinct lower-cased tokens) that is inlined as a map literal.
-INLINE_LIMIT = 200_000
+INLINE_LIMIT = 100_000
 
 
 def sentiment_class(score: Column) -> Column:
@@ -71,36 +71,61 @@ def token_weights(lexicon: DataFrame) -> DataFrame:
     )
 
 
+def _sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def bucket_of(token: Column, buckets: int) -> Column:
+    """0-based hash bucket of a token (Spark's Murmur3 ``hash``)."""
+    return F.pmod(F.hash(token), F.lit(buckets))
+
+
 @dataclass
 class Lexicon:
-    """A scoring lexicon: either an inline map column or a weights table."""
+    """A scoring lexicon: an inline hash table column, or a weights table.
+
+    The inline form is an ``ARRAY<MAP<STRING, INT>>`` literal with one small
+    map per hash bucket (about one entry each).  A lookup indexes the array
+    by the token's bucket and scans only that map, so the cost per token does
+    not grow with the lexicon, unlike one big map whose lookup scans every key.
+    """
 
     weights: DataFrame
     inline: Column | None
+    buckets: int = 1
 
     @classmethod
     def from_table(cls, lexicon: DataFrame, inline_limit: int = INLINE_LIMIT) -> Lexicon:
         weights = token_weights(lexicon)
-        # Bounded fetch: at most inline_limit + 1 rows ever reach the driver.
-        rows = weights.limit(inline_limit + 1).collect() if inline_limit > 0 else [None]
-        if len(rows) > inline_limit:
+        # Bounded count: beyond inline_limit the table is never fetched.
+        n = weights.limit(inline_limit + 1).count() if inline_limit > 0 else inline_limit + 1
+        if n > inline_limit:
             return cls(weights=weights, inline=None)
-        if not rows:
-            return cls(weights=weights, inline=F.create_map().cast("map<string,int>"))
-        keys = F.array(*[F.lit(r["token"]) for r in rows])
-        vals = F.array(*[F.lit(int(r["weight"])) for r in rows])
-        return cls(weights=weights, inline=F.map_from_arrays(keys, vals))
+        buckets = 1
+        while buckets < n:
+            buckets *= 2
+        rows = weights.select("token", "weight", bucket_of(F.col("token"), buckets).alias("b")).collect()
+        per_bucket: list[list[str]] = [[] for _ in range(buckets)]
+        for r in rows:
+            per_bucket[r["b"]].append(f"{_sql_string(r['token'])}, {int(r['weight'])}")
+        maps = [
+            f"map({', '.join(entries)})" if entries else "cast(map() AS map<string,int>)"
+            for entries in per_bucket
+        ]
+        table = F.expr(f"array({', '.join(maps)})")
+        return cls(weights=weights, inline=table, buckets=buckets)
+
+    def weight(self, token: Column) -> Column:
+        """Weight of one token, 0 when it is not in the lexicon."""
+        bucket = F.element_at(self.inline, bucket_of(token, self.buckets) + 1)
+        return F.coalesce(F.try_element_at(bucket, token), F.lit(0))
 
     def score(self, toks: Column) -> Column:
         """Sum of weights of an ARRAY<STRING> of tokens (inline lexicon only)."""
         if self.inline is None:
             raise ValueError("lexicon too large to inline; use score_sentences_by_join")
-        m = self.inline
-        return F.aggregate(
-            toks,
-            F.lit(0),
-            lambda acc, t: acc + F.coalesce(F.try_element_at(m, t), F.lit(0)),
-        )
+        return F.aggregate(toks, F.lit(0), lambda acc, t: acc + self.weight(t))
 
     def score_text(self, sentence: Column) -> Column:
         """Score of one sentence's text."""
