@@ -121,6 +121,11 @@ class Lexicon:
         bucket = F.element_at(self.inline, bucket_of(token, self.buckets) + 1)
         return F.coalesce(F.try_element_at(bucket, token), F.lit(0))
 
+    def contains(self, token: Column) -> Column:
+        """True when the token equals a (lower-cased) lexicon token."""
+        bucket = F.element_at(self.inline, bucket_of(token, self.buckets) + 1)
+        return F.try_element_at(bucket, token).isNotNull()
+
     def score(self, toks: Column) -> Column:
         """Sum of weights of an ARRAY<STRING> of tokens (inline lexicon only)."""
         if self.inline is None:

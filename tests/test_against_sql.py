@@ -2,7 +2,9 @@
 
 import pytest
 
-from moodstream.plans import archive, archive_sql, chat, chat_sql, feed, feed_sql
+from moodstream.plans import (
+    archive, archive_sql, chat, chat_reports, chat_reports_sql, chat_sql, feed, feed_sql, streams, streams_sql,
+)
 from tests.sqlcheck import differences, duck
 
 PAIRS = {
@@ -32,6 +34,26 @@ PAIRS = {
     "hashtag_sentiment": (archive.hashtag_sentiment, archive_sql.HASHTAG_SENTIMENT_SQL),
     "reply_sentiment_pairs": (archive.reply_sentiment_pairs, archive_sql.REPLY_SENTIMENT_PAIRS_SQL),
     "scored_status_table": (archive.scored_status_table, archive_sql.SCORED_STATUS_TABLE_SQL),
+    "sentiment_by_topic": (chat_reports.sentiment_by_topic, chat_reports_sql.SENTIMENT_BY_TOPIC_SQL),
+    "sentiment_by_account": (chat_reports.sentiment_by_account, chat_reports_sql.SENTIMENT_BY_ACCOUNT_SQL),
+    "word_count": (chat_reports.word_count, chat_reports_sql.WORD_COUNT_SQL),
+    "top_tokens_per_class": (chat_reports.top_tokens_per_class, chat_reports_sql.TOP_TOKENS_PER_CLASS_SQL),
+    "lexicon_coverage": (chat_reports.lexicon_coverage, chat_reports_sql.LEXICON_COVERAGE_SQL),
+    "offset_coverage_audit": (chat_reports.offset_coverage_audit, chat_reports_sql.OFFSET_COVERAGE_AUDIT_SQL),
+    "late_record_report": (chat_reports.late_record_report, chat_reports_sql.LATE_RECORD_REPORT_SQL),
+    "hourly_sentiment_trend": (chat_reports.hourly_sentiment_trend, chat_reports_sql.HOURLY_SENTIMENT_TREND_SQL),
+    "chat_sentiment_stream": (streams.chat_sentiment_stream, streams_sql.CHAT_SENTIMENT_STREAM_SQL),
+    "dedupe_stream": (streams.dedupe_stream, streams_sql.DEDUPE_STREAM_SQL),
+    "account_totals_stream": (streams.account_totals_stream, streams_sql.ACCOUNT_TOTALS_STREAM_SQL),
+    "feed_archive": (streams.feed_archive, streams_sql.FEED_ARCHIVE_SQL),
+    "feed_sentiment_stream": (streams.feed_sentiment_stream, streams_sql.FEED_SENTIMENT_STREAM_SQL),
+    "feed_kind_stream_counts": (streams.feed_kind_stream_counts, streams_sql.FEED_KIND_STREAM_COUNTS_SQL),
+    "live_filter_update": (streams.live_filter_update, streams_sql.LIVE_FILTER_UPDATE_SQL),
+    "totals_report": (chat.totals_report, chat_sql.TOTALS_REPORT_SQL),
+    "batch_sink": (chat.batch_sink, chat_sql.BATCH_COUNTS_SQL),
+    "mention_sentiment": (archive.mention_sentiment, archive_sql.MENTION_SENTIMENT_SQL),
+    "sentiment_by_language": (archive.sentiment_by_language, archive_sql.SENTIMENT_BY_LANGUAGE_SQL),
+    "geo_cell_sentiment": (archive.geo_cell_sentiment, archive_sql.GEO_CELL_SENTIMENT_SQL),
 }
 
 
@@ -45,4 +67,4 @@ def test_job_matches_sql(spark, sf_dir, con, name):
     job, sql = PAIRS[name]
     only_job, only_sql, n = differences(job(spark, sf_dir), con, sql)
     assert not only_job and not only_sql, (name, only_job, only_sql)
-    assert n > 0 or name in {"record_quarantine", "feed_quarantine"}
+    assert n > 0 or name in {"record_quarantine", "feed_quarantine", "late_record_report"}
