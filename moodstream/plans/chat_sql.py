@@ -213,3 +213,14 @@ TOTALS_REPORT_SQL = f"""
 SELECT batch_id, CAST(sentiment AS INTEGER) AS sentiment,
        'Acc ' || sentiment || ': ' || CAST(sum(n) OVER (PARTITION BY sentiment ORDER BY batch_id) AS BIGINT) AS line
 FROM grid"""
+
+# The lexicon rule as a model that fails on longest sentences of more than 30 tokens.
+MODEL_INFERENCE_SQL = f"""
+WITH {ALL_CTES},
+long_tokens AS (
+  SELECT topic, "partition", "offset", len(regexp_extract_all(lower(sentence), '{TOKEN_RE}')) AS k FROM longest
+)
+SELECT c.topic, c."partition", c."offset",
+       CASE WHEN c.status = 'ok' AND t.k <= 30 THEN c.sentiment ELSE 0 END AS sentiment,
+       CASE WHEN c.status = 'ok' AND t.k > 30 THEN 'error' ELSE c.status END AS status
+FROM msg_class c LEFT JOIN long_tokens t USING (topic, "partition", "offset")"""
