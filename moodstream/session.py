@@ -29,3 +29,14 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job (e.g. a fresh streaming checkpoint)."""
     return f"{shared_dir(spark)}/moodstream/{job}/run-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder when it is not set yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = f"{shared_dir(spark)}/moodstream/_checkpoints"
+    sc.setCheckpointDir(path)
+    return path
