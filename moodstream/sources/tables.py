@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    """Read ``<base_dir>/<name>.parquet``.
+
+    When the scan yields fewer splits than the cluster has task slots (a
+    table of one or two large row groups), rows are spread round-robin over
+    the slots, so the per-row text work that follows uses every core.  On a
+    table of many files the scan already has enough splits and is left alone.
+    """
+    df = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def table_schema(spark: SparkSession, base_dir: str, name: str):
     """Schema of a table, for streaming readers that need one up front."""
-    return table(spark, base_dir, name).schema
+    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet")).schema
