@@ -46,7 +46,7 @@ def score_records(records: DataFrame, lex: Lexicon, subscription: str = CHAT_SUB
     return score_messages(recs, lex)
 
 
-def _wait(query: StreamingQuery) -> None:
+def wait_for(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -64,10 +64,12 @@ def start_chat_sentiment(
     return TT.start_class_totals(scored, out_dir, f"{out_dir}/_checkpoint", trigger)
 
 
-def run_chat_sentiment(spark: SparkSession, source: str, lex: Lexicon, out_dir: str, schema) -> DataFrame:
+def run_chat_sentiment(
+    spark: SparkSession, source: str, lex: Lexicon, out_dir: str, schema, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Consume everything landed under ``source`` and return the latest totals."""
-    records = folder_stream(spark, source, schema)
-    _wait(start_chat_sentiment(spark, records, lex, out_dir, "availableNow"))
+    records = folder_stream(spark, source, schema, max_files_per_trigger)
+    wait_for(start_chat_sentiment(spark, records, lex, out_dir, "availableNow"))
     return TT.latest_totals(spark, out_dir)
 
 
@@ -75,7 +77,7 @@ def chat_sentiment_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Five rows (sentiment, name, total) after the whole chat log is consumed."""
     out_dir = out_dir or fresh_dir(spark, "chat_sentiment_stream")
     records = table_stream(spark, base_dir, "topic_records")
-    _wait(start_chat_sentiment(spark, records, stream_lexicon(spark, base_dir), out_dir, "availableNow"))
+    wait_for(start_chat_sentiment(spark, records, stream_lexicon(spark, base_dir), out_dir, "availableNow"))
     return TT.latest_totals(spark, out_dir)
 
 
@@ -89,7 +91,7 @@ def dedupe_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None
     records = table_stream(spark, base_dir, "topic_records")
     unique = topics.subscribe(records, CHAT_SUBSCRIPTION).dropDuplicates(topics.POSITION)
     scored = score_records(unique, stream_lexicon(spark, base_dir)).select("sentiment")
-    _wait(TT.start_class_totals(scored, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
+    wait_for(TT.start_class_totals(scored, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
     return TT.latest_totals(spark, out_dir).select("sentiment", "total")
 
 
@@ -105,7 +107,7 @@ def account_totals_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
         T.decode_utf8(F.col("key")).alias("account"), "sentiment"
     )
     keys = ["account", "sentiment"]
-    _wait(TT.start_keyed_totals(scored, keys, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
+    wait_for(TT.start_keyed_totals(scored, keys, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
     return TT.keyed_totals(spark, out_dir, keys)
 
 
@@ -133,7 +135,7 @@ def windowed_sentiment_stream(
         .option("path", f"{out_dir}/windows").option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True).start()
     )
-    _wait(q)
+    wait_for(q)
     return spark.read.parquet(f"{out_dir}/windows")
 
 
@@ -146,14 +148,19 @@ def feed_capture_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     offsets, so a restart neither loses nor repeats a line.
     """
     out_dir = out_dir or fresh_dir(spark, "feed_capture_stream")
-    lines = feed.without_idle(table_stream(spark, base_dir, "feed_lines")).select(*feed.LINE)
-    q = (
-        lines.writeStream.outputMode("append").format("parquet")
+    wait_for(start_feed_capture(table_stream(spark, base_dir, "feed_lines"), out_dir, "availableNow"))
+    return spark.read.parquet(f"{out_dir}/raw")
+
+
+def start_feed_capture(lines: DataFrame, out_dir: str, trigger: str = "1 second") -> StreamingQuery:
+    """Append every non-idle line of a feed stream, unchanged, to ``out_dir/raw``."""
+    kept = feed.without_idle(lines).select(*feed.LINE)
+    writer = (
+        kept.writeStream.outputMode("append").format("parquet")
         .option("path", f"{out_dir}/raw").option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True).start()
     )
-    _wait(q)
-    return spark.read.parquet(f"{out_dir}/raw")
+    writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
 def feed_archive(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,7 +174,7 @@ def feed_archive(spark: SparkSession, base_dir: str, out_dir: str | None = None)
         .option("path", f"{out_dir}/statuses").option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True).start()
     )
-    _wait(q)
+    wait_for(q)
     return spark.read.parquet(f"{out_dir}/statuses")
 
 
@@ -176,7 +183,7 @@ def feed_sentiment_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     out_dir = out_dir or fresh_dir(spark, "feed_sentiment_stream")
     st = feed.statuses_of(table_stream(spark, base_dir, "feed_lines")).select("text")
     scored = score_messages(st, stream_lexicon(spark, base_dir)).select("sentiment")
-    _wait(TT.start_class_totals(scored, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
+    wait_for(TT.start_class_totals(scored, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
     return TT.latest_totals(spark, out_dir)
 
 
@@ -187,7 +194,7 @@ def feed_kind_stream_counts(spark: SparkSession, base_dir: str, out_dir: str | N
     parsed = S.parse_line(F.col("value"))
     kind = F.when(S.is_idle(F.col("value")), F.lit("idle")).otherwise(S.kind(F.col("value"), parsed))
     rows = lines.select(kind.alias("kind"))
-    _wait(TT.start_keyed_totals(rows, ["kind"], out_dir, f"{out_dir}/_checkpoint", "availableNow"))
+    wait_for(TT.start_keyed_totals(rows, ["kind"], out_dir, f"{out_dir}/_checkpoint", "availableNow"))
     return TT.keyed_totals(spark, out_dir, ["kind"])
 
 
@@ -231,6 +238,6 @@ def live_filter_update(spark: SparkSession, base_dir: str, out_dir: str | None =
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True).start()
     )
-    _wait(q)
+    wait_for(q)
     kept = spark.read.parquet(f"{out_dir}/kept")
     return kept.select(F.col("second").alias("batch_id"), "line_id", "version_id")
