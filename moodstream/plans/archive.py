@@ -17,7 +17,7 @@ from moodstream.functions.sentiment import Lexicon
 from moodstream.operators import filters as FL
 from moodstream.operators.counts import N_CLASSES
 from moodstream.operators.scoring import score_messages
-from moodstream.session import job_dir
+from moodstream.session import fresh_dir
 from moodstream.sources.tables import table
 
 
@@ -216,9 +216,9 @@ def reply_sentiment_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scored_status_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every current status once and (over)write the table of results."""
-    out_dir = out_dir or job_dir(spark, "scored_status_table")
+    out_dir = out_dir or fresh_dir(spark, "scored_status_table")
     cur = scored_current(spark, base_dir, ["user", "created_at", "lang"])
     cur.select(
         "status_id", F.col("user").getField("id").alias("user_id"), "created_at", "lang", "sentiment", "status"
-    ).write.mode("overwrite").parquet(out_dir)
+    ).write.parquet(out_dir)
     return spark.read.parquet(out_dir)

@@ -13,7 +13,7 @@ from moodstream.functions import text as T
 from moodstream.functions.sentiment import Lexicon, sentiment_class
 from moodstream.operators import counts as C
 from moodstream.operators.scoring import guarded_label, score_messages, with_name
-from moodstream.session import job_dir
+from moodstream.session import fresh_dir
 from moodstream.sources import topics
 from moodstream.sources.tables import table
 
@@ -156,22 +156,22 @@ def chat_sentiment_backfill(spark: SparkSession, base_dir: str, out_dir: str | N
     Both tables are written (overwritten on a rerun) under ``out_dir``; the
     result is the dense table read back.
     """
-    out_dir = out_dir or job_dir(spark, "chat_sentiment_backfill")
+    out_dir = out_dir or fresh_dir(spark, "chat_sentiment_backfill")
     sparse = batch_counts(spark, base_dir)
-    sparse.write.mode("overwrite").parquet(f"{out_dir}/batch_counts")
+    sparse.write.parquet(f"{out_dir}/batch_counts")
     sparse = spark.read.parquet(f"{out_dir}/batch_counts")
     dense = C.running_totals(C.dense_batches(sparse))
-    dense.select("batch_id", "sentiment", "n", "total").write.mode("overwrite").parquet(
+    dense.select("batch_id", "sentiment", "n", "total").write.parquet(
         f"{out_dir}/running_totals")
     return spark.read.parquet(f"{out_dir}/running_totals")
 
 
 def scored_message_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each log position once and (over)write the table of results."""
-    out_dir = out_dir or job_dir(spark, "scored_message_table")
+    out_dir = out_dir or fresh_dir(spark, "scored_message_table")
     s = _scored_positions(spark, base_dir).select(
         *POS, T.decode_utf8(F.col("key")).alias("account"), "sentiment", "status", "utf16_length")
-    s.write.mode("overwrite").parquet(out_dir)
+    s.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -197,7 +197,7 @@ def write_batch_counts(counts: DataFrame, sink_dir: str) -> None:
 
 def batch_sink(spark: SparkSession, base_dir: str, sink_dir: str | None = None) -> DataFrame:
     """Write every one-second batch's sparse class counts to the sink and read them back."""
-    sink_dir = sink_dir or job_dir(spark, "batch_sink")
+    sink_dir = sink_dir or fresh_dir(spark, "batch_sink")
     write_batch_counts(batch_counts(spark, base_dir), sink_dir)
     return spark.read.parquet(sink_dir).select("batch_id", "sentiment", "n")
 

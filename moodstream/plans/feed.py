@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.functions import statuses as S
-from moodstream.session import job_dir
+from moodstream.session import fresh_dir
 from moodstream.sources.tables import table
 
 LINE = ["line_id", "received_at", "value"]
@@ -95,9 +95,9 @@ def quarantined(routed: DataFrame) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the unparseable lines to their own table and read it back."""
-    out_dir = out_dir or job_dir(spark, "feed_quarantine")
+    out_dir = out_dir or fresh_dir(spark, "feed_quarantine")
     routed = with_parsed(without_idle(feed_lines(spark, base_dir)))
-    quarantined(routed).write.mode("overwrite").parquet(out_dir)
+    quarantined(routed).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -110,18 +110,18 @@ def feed_status_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     kind, so each line is parsed once; the three outputs are projections of
     that table.  Returns ``(output, line_id, kind)`` for every line written.
     """
-    out_dir = out_dir or job_dir(spark, "feed_status_ingest")
+    out_dir = out_dir or fresh_dir(spark, "feed_status_ingest")
     routed = with_parsed(without_idle(feed_lines(spark, base_dir)))
     staged = routed.select(*LINE, "kind", *flatten_status(F.col("parsed")),
                            S.error_reason(F.col("value")).alias("reason"))
-    staged.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/_routed")
+    staged.write.partitionBy("kind").parquet(f"{out_dir}/_routed")
     r = spark.read.parquet(f"{out_dir}/_routed")
     r.where(F.col("kind") == "status").select("line_id", "received_at", *STATUS_COLUMNS) \
-        .write.mode("overwrite").parquet(f"{out_dir}/statuses")
+        .write.parquet(f"{out_dir}/statuses")
     r.where(~F.col("kind").isin("status", "error")).select(*LINE, "kind") \
-        .write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/notices")
+        .write.partitionBy("kind").parquet(f"{out_dir}/notices")
     r.where(F.col("kind") == "error").select(*LINE, "reason") \
-        .write.mode("overwrite").parquet(f"{out_dir}/failures")
+        .write.parquet(f"{out_dir}/failures")
     st = spark.read.parquet(f"{out_dir}/statuses").select(F.lit("statuses").alias("output"), "line_id", F.lit("status").alias("kind"))
     no = spark.read.parquet(f"{out_dir}/notices").select(F.lit("notices").alias("output"), "line_id", "kind")
     fa = spark.read.parquet(f"{out_dir}/failures").select(F.lit("failures").alias("output"), "line_id", F.lit("error").alias("kind"))

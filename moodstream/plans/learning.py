@@ -16,8 +16,6 @@ shape a model.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
@@ -30,7 +28,7 @@ from moodstream.operators.counts import N_CLASSES
 from moodstream.operators.scoring import score_messages, with_longest
 from moodstream.plans.chat import CHAT_SUBSCRIPTION, lexicon
 from moodstream.plans.chat_reports import positions
-from moodstream.session import job_dir
+from moodstream.session import fresh_dir
 from moodstream.sources.tables import table
 
 HOLDOUT = 5
@@ -46,9 +44,8 @@ def labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def model_dir(spark: SparkSession, base_dir: str) -> str:
-    """Where the classifier trained on ``base_dir`` is kept."""
-    return f"{job_dir(spark, 'sentiment_classifier')}/{hashlib.sha1(base_dir.encode()).hexdigest()[:12]}"
+# Folder of the classifier trained last on each data folder, in this process.
+_TRAINED: dict[str, str] = {}
 
 
 def classifier_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
@@ -72,7 +69,9 @@ def train_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     train = rows.where(~F.col("test"))
     test = rows.where(F.col("test"))
     model = classifier_pipeline().fit(train)
-    model.write().overwrite().save(model_dir(spark, base_dir))
+    path = f"{fresh_dir(spark, 'sentiment_classifier')}/model"
+    model.write().save(path)
+    _TRAINED[base_dir] = path
     predicted = model.transform(test).withColumn("predicted", F.col("prediction").cast("int"))
     test_rows = test.count()
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] or 0
@@ -84,19 +83,19 @@ def train_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def load_classifier(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The saved classifier for ``base_dir``; trained first when none is saved."""
-    path = model_dir(spark, base_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:  # no saved model yet
+def load_classifier(spark: SparkSession, base_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The classifier saved at ``model_path``, else the one trained last on
+    ``base_dir`` in this process; trained first when there is none."""
+    path = model_path or _TRAINED.get(base_dir)
+    if path is None:
         train_sentiment_classifier(spark, base_dir).collect()
-        return PipelineModel.load(path)
+        path = _TRAINED[base_dir]
+    return PipelineModel.load(path)
 
 
-def classify_with_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def classify_with_trained_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Class of every chat message's longest sentence by the trained classifier."""
-    model = load_classifier(spark, base_dir)
+    model = load_classifier(spark, base_dir, model_path)
     msgs = with_longest(positions(spark, base_dir, [], CHAT_SUBSCRIPTION))
     status = (
         F.when(F.col("text").isNull(), F.lit("null"))

@@ -1,7 +1,7 @@
 """Keeping the status archive in step with the feed: upserts, deletions, scrubs.
 
-Each job writes a new version of the archive table under the job's folder
-(a rerun overwrites it) and returns it read back.  All three are
+Each job writes a new version of the archive table into a new folder of its
+own (nothing earlier is deleted) and returns it read back.  All three are
 idempotent: applying the same feed lines again gives the same table.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodstream.operators.filters import maybe_broadcast
 from moodstream.plans import feed
 from moodstream.plans.archive import archive, current, with_point
-from moodstream.session import job_dir
+from moodstream.session import fresh_dir
 
 
 def _notices(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
@@ -58,15 +58,15 @@ def feed_versions(lines: DataFrame) -> DataFrame:
 
 def status_archive_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed's statuses into the archive by status_id, newest version winning."""
-    out_dir = out_dir or job_dir(spark, "status_archive_upsert")
+    out_dir = out_dir or fresh_dir(spark, "status_archive_upsert")
     merged = merge_versions(archive_versions(archive(spark, base_dir)), feed_versions(feed.feed_lines(spark, base_dir)))
-    merged.write.mode("overwrite").parquet(out_dir)
+    merged.write.parquet(out_dir)
     return spark.read.parquet(out_dir).select("status_id", "source", "version_at", "user_id", "text")
 
 
 def apply_delete_notices(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current archive without every status a deletion notice names."""
-    out_dir = out_dir or job_dir(spark, "apply_delete_notices")
+    out_dir = out_dir or fresh_dir(spark, "apply_delete_notices")
     deleted = (
         _notices(spark, base_dir, "delete")
         .select(F.col("parsed").getField("delete").getField("status").getField("id").alias("status_id"))
@@ -75,7 +75,7 @@ def apply_delete_notices(spark: SparkSession, base_dir: str, out_dir: str | None
     )
     cur = current(archive(spark, base_dir), ["ingested_at"])
     kept = cur.join(maybe_broadcast(deleted), "status_id", "left_anti")
-    kept.write.mode("overwrite").parquet(out_dir)
+    kept.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -85,7 +85,7 @@ def apply_geo_scrubs(spark: SparkSession, base_dir: str, out_dir: str | None = N
     Notices are reduced to the greatest ``up_to_status_id`` per user first,
     so the join side has one row per user whatever the number of notices.
     """
-    out_dir = out_dir or job_dir(spark, "apply_geo_scrubs")
+    out_dir = out_dir or fresh_dir(spark, "apply_geo_scrubs")
     scrub = F.col("parsed").getField("scrub_geo")
     limits = (
         _notices(spark, base_dir, "scrub_geo")
@@ -105,6 +105,6 @@ def apply_geo_scrubs(spark: SparkSession, base_dir: str, out_dir: str | None = N
         F.when(~scrubbed, F.col("lat")).alias("lat"),
         scrubbed.alias("scrubbed"),
     )
-    out.write.mode("overwrite").parquet(out_dir)
+    out.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 

@@ -21,13 +21,9 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable folder of one job's output tables (reruns overwrite them)."""
-    return f"{shared_dir(spark)}/moodstream/{job}"
-
-
 def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job (e.g. a fresh streaming checkpoint)."""
+    """A new folder for one run of a job: its output tables or a fresh streaming
+    checkpoint.  Runs never write into, or delete, an earlier run's folder."""
     return f"{shared_dir(spark)}/moodstream/{job}/run-{uuid.uuid4().hex}"
 
 
