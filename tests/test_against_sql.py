@@ -9,6 +9,7 @@ from tests.sqlcheck import differences, duck
 
 PAIRS = {
     "decode_records": (chat.decode_records, chat_sql.DECODE_RECORDS_SQL),
+    "text_envelope": (chat.text_envelope, chat_sql.TEXT_ENVELOPE_SQL),
     "dedupe_topic_records": (chat.dedupe_topic_records, chat_sql.DEDUPE_TOPIC_RECORDS_SQL),
     "record_quarantine": (chat.record_quarantine, chat_sql.RECORD_QUARANTINE_SQL),
     "tokenize": (chat.tokenize, chat_sql.TOKENIZE_SQL),
