@@ -9,7 +9,7 @@ Only the columns a job needs are carried through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions import statuses as S
@@ -110,10 +110,16 @@ def within_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def rule_version_at(versions: DataFrame, created_at: Column, bound: int = 1_000) -> Column:
+INLINE_VERSIONS = 1_000
+
+
+def rule_version_at(versions: DataFrame, created_at: Column, bound: int = INLINE_VERSIONS) -> Column | None:
     """version_id in force at ``created_at``: greatest effective_from not after
-    it, then greatest version_id.  The rule history is inlined after a bounded
-    count; it is a handful of rows per change of rules."""
+    it, then greatest version_id, as a CASE chain over the inlined history.
+
+    Returns None when the history has more than ``bound`` versions (it is
+    fetched with a bounded limit); use ``with_rule_version`` then.
+    """
     rows = (
         versions.select("effective_from", "version_id")
         .orderBy("effective_from", "version_id")
@@ -121,7 +127,7 @@ def rule_version_at(versions: DataFrame, created_at: Column, bound: int = 1_000)
         .collect()
     )
     if len(rows) > bound:
-        raise ValueError(f"more than {bound} rule versions; compact the rule history first")
+        return None
     if not rows:
         return F.lit(None).cast("bigint")
     expr = F.when(F.lit(False), F.lit(None).cast("bigint"))
@@ -130,13 +136,45 @@ def rule_version_at(versions: DataFrame, created_at: Column, bound: int = 1_000)
     return expr
 
 
+def with_rule_version(
+    items: DataFrame, ts: Column, versions: DataFrame, inline_bound: int = INLINE_VERSIONS
+) -> DataFrame:
+    """Items with ``version_id``, the rule version in force at ``ts``; items
+    before the first version are dropped.
+
+    A short history is inlined (``rule_version_at``).  A long one is joined:
+    each version's interval [effective_from, next effective_from) is cut into
+    the days it covers within the items' time range, items join on their day,
+    and the exact interval test picks the one version.  Versions sharing an
+    effective_from get empty intervals except the greatest version_id.
+    """
+    inline = rule_version_at(versions, ts, inline_bound)
+    if inline is not None:
+        return items.withColumn("version_id", inline).where(F.col("version_id").isNotNull())
+    staged = items.withColumn("_ts", ts)
+    lo, hi = staged.agg(F.min("_ts"), F.max("_ts")).first()
+    if lo is None:
+        return staged.drop("_ts").withColumn("version_id", F.lit(None).cast("bigint")).limit(0)
+    order = Window.orderBy("effective_from", "version_id")
+    intervals = versions.select(
+        "version_id", "effective_from", F.lead("effective_from").over(order).alias("next_from")
+    ).where(F.col("next_from").isNull() | (F.col("next_from") > F.col("effective_from")))
+    first_day = F.greatest(F.to_date("effective_from"), F.lit(lo.date()))
+    last_day = F.least(F.coalesce(F.to_date("next_from"), F.lit(hi.date())), F.lit(hi.date()))
+    days = intervals.where(first_day <= last_day).select(
+        "version_id", "effective_from", "next_from", F.explode(F.sequence(first_day, last_day)).alias("_day")
+    )
+    joined = staged.withColumn("_day", F.to_date("_ts")).join(days, "_day")
+    return joined.where(
+        (F.col("_ts") >= F.col("effective_from")) & (F.col("next_from").isNull() | (F.col("_ts") < F.col("next_from")))
+    ).drop("_ts", "_day", "effective_from", "next_from")
+
+
 def track_or_locate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statuses kept by the terms or boxes of the rule version in force at their creation."""
     versions = table(spark, base_dir, "rule_versions")
     cur = current_statuses(spark, base_dir, ["created_at", "text", "entities", "coordinates"])
-    cur = with_point(with_words(cur)).withColumn(
-        "version_id", rule_version_at(versions, F.col("created_at"))
-    ).where(F.col("version_id").isNotNull())
+    cur = with_rule_version(with_point(with_words(cur)), F.col("created_at"), versions)
 
     return FL.match_rule_versions(cur, ["status_id"], versions)
 

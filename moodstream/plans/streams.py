@@ -21,7 +21,7 @@ from moodstream.operators import counts as C
 from moodstream.operators import filters as FL
 from moodstream.operators.scoring import score_messages
 from moodstream.plans import feed
-from moodstream.plans.archive import rule_version_at
+from moodstream.plans.archive import with_rule_version
 from moodstream.plans.chat import CHAT_SUBSCRIPTION
 from moodstream.session import fresh_dir
 from moodstream.sources import topics
@@ -213,9 +213,7 @@ def _on_filter_batch(rules_path: str, out_dir: str):
             S.point_lat(coords).alias("lat"),
         )
         # The version in force at the start of the line's one-second batch.
-        items = items.withColumn(
-            "version_id", rule_version_at(versions, F.timestamp_seconds(F.col("batch_id")))
-        ).where(F.col("version_id").isNotNull())
+        items = with_rule_version(items, F.timestamp_seconds(F.col("batch_id")), versions)
         # Rows equal in line_id are copies: match each line once, keep repeats after.
         kept = FL.match_rule_versions(items.dropDuplicates(["line_id"]), ["line_id"], versions)
         result = items.select("batch_id", "line_id").join(kept.select("line_id", "version_id"), "line_id")
