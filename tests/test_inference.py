@@ -20,6 +20,7 @@ def _broken_factory():
 
 
 def test_failing_rows_fall_back_and_others_are_kept(spark):
+    # Made-up messages for the test.
     rows = [(1, "Fine day. A boom is near!"), (2, "All good here."), (3, None), (4, " \t"), (5, "boom")]
     df = spark.createDataFrame(rows, "id INT, text STRING")
     got = {r["id"]: (r["sentiment"], r["status"]) for r in infer_messages(df, _model_factory).collect()}

@@ -35,6 +35,7 @@ def test_tokens_cover_words_tags_mentions_and_links(spark):
 def test_guarded_scoring_of_odd_messages(spark):
     lexicon = spark.createDataFrame([("good", 2), ("Good", 1), ("bad", -3), ("not good", -2)], "token STRING, weight INT")
     lex = Lexicon.from_table(lexicon)
+    # Made-up messages for the test.
     rows = [
         (1, "good good. bad"),          # longest is "good good." -> score 6 -> 4
         (2, None),
@@ -60,6 +61,7 @@ def test_lexicon_table_handles_quotes_and_backslashes(spark):
 
 
 def test_feed_kinds(spark):
+    # Made-up feed lines, one per kind, plus deliberately broken ones.
     lines = [
         (1, '{"id": 5, "text": "hi"}', "status"),
         (2, '{"delete": {"status": {"id": 5, "user_id": 7}}}', "delete"),
