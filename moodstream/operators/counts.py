@@ -64,16 +64,32 @@ def dense_batches(sparse: DataFrame, group: list[str] | None = None) -> DataFram
     )
 
 
-def running_totals(dense: DataFrame, group: list[str] | None = None) -> DataFrame:
+# Batches per chunk of the running-total window (one day of one-second batches).
+TOTALS_CHUNK = 86_400
+
+
+def running_totals(dense: DataFrame, group: list[str] | None = None, chunk: int = TOTALS_CHUNK) -> DataFrame:
     """Add ``total``: the class's count over this and every earlier batch.
 
-    The window is partitioned by class (and group), ordered by batch_id, with
-    a running ROWS frame; the dense grid guarantees one row per batch.
+    A window over all batches of a class would put the class's whole history
+    in one task.  Instead batches are cut into chunks of ``chunk`` batch ids:
+    the sum of every earlier chunk comes from a small per-chunk table (a
+    running window over chunks), and only the running sum inside a chunk
+    needs an ordered window.  The dense grid has one row per batch and class.
     """
-    group = group or []
-    w = (
-        Window.partitionBy(*group, "sentiment")
-        .orderBy("batch_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keys = [*(group or []), "sentiment"]
+    d = dense.withColumn("_chunk", F.floor(F.col("batch_id") / F.lit(chunk)))
+    per_chunk = d.groupBy(*keys, "_chunk").agg(F.sum("n").alias("_chunk_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_chunk.select(
+        *keys, "_chunk", F.coalesce(F.sum("_chunk_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    inside = Window.partitionBy(*keys, "_chunk").orderBy("batch_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    within = d.withColumn("_run", F.sum("n").over(inside))
+    return (
+        within.join(before, [*keys, "_chunk"])
+        .withColumn("total", (F.col("_before") + F.col("_run")).cast("bigint"))
+        .drop("_chunk", "_before", "_run")
     )
-    return dense.withColumn("total", F.sum("n").over(w).cast("bigint"))

@@ -105,3 +105,18 @@ def test_terms_need_all_words_and_never_match_inside_a_word(spark):
     pairs = FL.match_terms(items, ["id"], "words", FL.exploded_terms(terms, ["term_id"]), ["term_id"])
     got = sorted((r["id"], r["term_id"]) for r in pairs.collect())
     assert got == [(1, 1), (2, 2)]
+
+
+def test_running_totals_across_chunks(spark):
+    from moodstream.operators.counts import running_totals
+
+    # Made-up dense counts: batches 0..9, two classes.
+    rows = [(b, c, (b * 3 + c) % 4) for b in range(10) for c in (0, 1)]
+    dense = spark.createDataFrame(rows, "batch_id BIGINT, sentiment INT, n BIGINT")
+    for chunk in (3, 86_400):
+        got = {(r["batch_id"], r["sentiment"]): r["total"] for r in running_totals(dense, chunk=chunk).collect()}
+        for c in (0, 1):
+            acc = 0
+            for b in range(10):
+                acc += (b * 3 + c) % 4
+                assert got[(b, c)] == acc, (chunk, b, c)
