@@ -6,10 +6,12 @@ columns that consumers compare or join on.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm import exact_dedup, kd_shards, mixing
+from moodstream.llm import bitplanes, exact_dedup, kd_shards, mixing, polytope
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,15 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document enter a mix with fixed source weights."""
     return mixing.mix(spark, _table(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def plane_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, length and checksum of each document's ids in the plane files."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = bitplanes.write_ids(spark, _table(spark, base_dir, "documents"), path, end_id=2)
+    return bitplanes.read_documents(spark, folder).drop("ids")
+
+
+def embedding_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and component of each embedding at a cosine of 0.95."""
+    return polytope.near_duplicates(spark, _table(spark, base_dir, "embeddings"))
