@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm import bitplanes, exact_dedup, kd_shards, mixing, polytope
+from moodstream.llm import bitplanes, exact_dedup, kd_shards, mixing, pieces, polytope, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,22 @@ def plane_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and component of each embedding at a cosine of 0.95."""
     return polytope.near_duplicates(spark, _table(spark, base_dir, "embeddings"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training: a quarter of all ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document, learnt from the labels of the documents that are not held out."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    model = toxicity.fit(docs, labels.filter(~held_out()))
+    scored = toxicity.add_scores(spark, docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Piece ids of each document, and whether they decode to its exact text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_documents(_table(spark, base_dir, "documents").select("doc_id", "text"), path).select("doc_id", "pieces.*")
