@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm import bitplanes, exact_dedup, kd_shards, mixing, pieces, polytope, toxicity
+from moodstream.llm import bitplanes, exact_dedup, kd_shards, mixing, parity_join, pieces, polytope, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,8 @@ def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its exact text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_documents(_table(spark, base_dir, "documents").select("doc_id", "text"), path).select("doc_id", "pieces.*")
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles agree to 90 %."""
+    return parity_join.link_documents(spark, _table(spark, base_dir, "documents"), width=3, percent=90)
