@@ -5,7 +5,7 @@ parity of its shingles: the exclusive or of their codes, which stands for a
 sketch with one bit per code.  A shingle that only one of two sets holds
 changes one part, so the number of parts that differ is a lower bound of the
 symmetric difference.  Sets are compared in bands of similar size.  A band has
-one part more than two similar sets of its size can differ in, so such sets
+more parts than two similar sets of its size can differ in, so such sets
 agree in at least one part (pigeonhole) and meet there.  Their similarity is
 then computed from the texts.
 
@@ -34,6 +34,8 @@ from moodstream.session import fresh_dir
 
 #: A band reaches over so many steps of the size ratio that similar sets can have.
 BAND_STEPS = 3
+#: Parts for each that two similar sets can differ in, so that enough are not empty.
+SPARE_PARTS = 1.2
 REMEMBERED_WORDS = 500_000
 _codes: dict[bytes, int] = {}
 
@@ -69,11 +71,15 @@ def parts(codes: np.ndarray, percent: int) -> np.ndarray:
     # A larger partner may lie in the next band.
     for b in {band, int(np.log(n * 100 / percent) / step + 1e-9)}:
         most = int(np.exp((b + 1) * step) + 1)
-        count = 2 * most * (100 - percent) // (100 + percent) + 1
+        differ = (n + min(most, n * 100 // percent)) * (100 - percent) // (100 + percent)
+        count = int(SPARE_PARTS * 2 * most * (100 - percent) / (100 + percent)) + 2
         edges = np.searchsorted(codes >> np.uint64(32), (np.arange(count, dtype=np.uint64) << np.uint64(32)) // np.uint64(count))
         sums = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(_mix(codes))])
         parity = sums[np.append(edges[1:], n)] ^ sums[edges]
-        keys.append(_mix(parity + _mix(np.arange(count, dtype=np.uint64) + np.uint64(b << 32))))
+        own = _mix(parity + _mix(np.arange(count, dtype=np.uint64) + np.uint64(b << 32)))
+        # Empty parts agree with too many sets; they only count where the others can all differ.
+        filled = np.append(edges[1:], n) > edges
+        keys.append(own[filled] if filled.sum() > differ else own)
     return np.concatenate(keys).view(np.int64)
 
 
