@@ -71,13 +71,43 @@ def _braced(value: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
+def _one_value(value: Column) -> Column:
+    """False when anything follows the first JSON value of the line."""
+    return F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+
+
+def _text_is_no_string(value: Column) -> Column:
+    """True when the line's own ``text`` is a number, list or object."""
+    kind_of_text = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.text", "variant"))
+    # Only lines where some "text" does not start with a quote or null are parsed for its type.
+    return F.regexp_like(value, F.lit(r'"text"\s*:\s*[^"n\s]')) & ~F.coalesce(kind_of_text, F.lit("VOID")).isin("STRING", "VOID")
+
+
 def is_error(value: Column, parsed: Column) -> Column:
     """Not one JSON object, or a layout field of the wrong type."""
     return (
         parsed.isNull()
         | parsed.getField(CORRUPT).isNotNull()
         | ~_braced(value)
+        | ~F.coalesce(_one_value(value), F.lit(False))
+        | _text_is_no_string(value)
+    )
+
+
+def subject(kind_: Column, parsed: Column) -> list[Column]:
+    """Ids of the status and the user that a line is about, by its kind."""
+    deleted, scrubbed = parsed.getField("delete").getField("status"), parsed.getField("scrub_geo")
+    status_id = (
+        F.when(kind_ == "status", parsed.getField("id"))
+        .when(kind_ == "delete", deleted.getField("id"))
+        .when(kind_ == "scrub_geo", scrubbed.getField("up_to_status_id"))
+    )
+    user_id = (
+        F.when(kind_ == "status", parsed.getField("user").getField("id"))
+        .when(kind_ == "delete", deleted.getField("user_id"))
+        .when(kind_ == "scrub_geo", scrubbed.getField("user_id"))
     )
+    return [status_id.alias("subject_id"), user_id.alias("subject_user_id")]
 
 
 def kind(value: Column, parsed: Column) -> Column:
@@ -93,7 +123,7 @@ def kind(value: Column, parsed: Column) -> Column:
 def error_reason(value: Column) -> Column:
     """``bad_field`` when the error line is one JSON object, else ``not_json``."""
     return F.when(
-        _braced(value) & F.json_object_keys(value).isNotNull(), F.lit("bad_field")
+        _braced(value) & _one_value(value) & F.json_object_keys(value).isNotNull(), F.lit("bad_field")
     ).otherwise(F.lit("not_json"))
 
 

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 # A no-break space is deliberately not white space.
 WS = " \t\r\n"
 
-# Trailing white space of a text.
-TRAILING_WS = r"[ \t\r\n]+\z"
 
 # One sentence: starts at a non-white-space character and runs to the first
 # end mark (. ! ?) with its directly following closing characters (" ' ) ])
@@ -26,7 +24,7 @@ SENTENCE = (
 
 # One token of lower-cased text: a link, or a word with an optional # or @
 # prefix and optional apostrophe suffixes ("don't", "l'eau").
-TOKEN = r"https?://[^ \t\r\n]+|[#@]?[\p{L}\p{N}_]+(?:'\p{L}+)*"
+TOKEN = r"https?://[^ \t\r\n]+|[#@]?[\p{L}\p{N}_]+(?:'\p{L}++)*+"
 
 # A bare word, used to compare tracked terms with status fields.
 WORD = r"[\p{L}\p{N}_]+"
@@ -49,18 +47,23 @@ def sentences(text: Column) -> Column:
     space run after a sentence end is dropped.  Null text gives null, blank
     text an empty array.
     """
-    trimmed = F.regexp_replace(text, TRAILING_WS, "")
+    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
     return F.regexp_extract_all(trimmed, F.lit(SENTENCE), 0)
 
 
+def lower(text: Column) -> Column:
+    """Lower case, character by character: a capital sigma never becomes a final one."""
+    return F.lower(F.translate(text, "\u03a3", "\u03c3"))
+
+
 def tokens(text: Column) -> Column:
     """ARRAY<STRING> of the lower-cased tokens of the text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    return F.regexp_extract_all(lower(text), F.lit(TOKEN), 0)
 
 
 def words(text: Column) -> Column:
     """ARRAY<STRING> of the lower-cased bare words of the text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(lower(text), F.lit(WORD), 0)
 
 
 def utf16_length(text: Column) -> Column:

@@ -88,8 +88,12 @@ def running_totals(dense: DataFrame, group: list[str] | None = None, chunk: int
         Window.unboundedPreceding, Window.currentRow
     )
     within = d.withColumn("_run", F.sum("n").over(inside))
+    # A null-safe join puts no extra filter on one side, so both sides share one computation.
+    before = before.select(*(F.col(k).alias(f"_of_{k}") for k in [*keys, "_chunk"]), "_before")
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in [*keys, "_chunk"]]
     return (
-        within.join(before, [*keys, "_chunk"])
+        within.join(before, same)
+        .drop(*(f"_of_{k}" for k in [*keys, "_chunk"]))
         .withColumn("total", (F.col("_before") + F.col("_run")).cast("bigint"))
         .drop("_chunk", "_before", "_run")
     )

@@ -78,25 +78,31 @@ def match_terms(
 
 # -- boxes ----------------------------------------------------------------------
 
-def box_cells(boxes: DataFrame, keys: list[str]) -> DataFrame:
-    """Valid boxes, one row per one-degree cell they touch (edges included).
+# Cell widths in degrees.  A box is cut into cells of the first width that
+# leaves at most CELLS_ACROSS of them on each side; wider boxes are one cell.
+CELL_WIDTHS = [1, 32]
+CELLS_ACROSS = 32
 
-    Cell bounds are clipped to the globe, so a huge box stays bounded.
-    """
+
+def _cell(degrees: Column, width: int | None) -> Column:
+    return F.floor(degrees / width) if width else F.lit(0).cast("bigint")
+
+
+def box_cells(boxes: DataFrame, keys: list[str]) -> DataFrame:
+    """Valid boxes, one row per grid cell they touch (edges included)."""
     valid = boxes.where(S.valid_box(F.col("west"), F.col("south"), F.col("east"), F.col("north")))
+    span = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
 
-    def cells(lo: str, hi: str, lim: int) -> Column:
-        a = F.greatest(F.floor(F.col(lo)), F.lit(-lim)).cast("int")
-        b = F.least(F.floor(F.col(hi)), F.lit(lim)).cast("int")
-        return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<int>"))
-
-    return valid.select(
-        *keys, "west", "south", "east", "north",
-        F.explode(cells("west", "east", 180)).alias("cell_lon"),
-    ).select(
-        *keys, "west", "south", "east", "north", "cell_lon",
-        F.explode(cells("south", "north", 90)).alias("cell_lat"),
-    )
+    def cells(width: int | None) -> Column:
+        lon, lat = (F.sequence(_cell(F.col(a), width), _cell(F.col(b), width)) for a, b in (("west", "east"), ("south", "north")))
+        return F.flatten(
+            F.transform(lon, lambda x: F.transform(lat, lambda y: F.struct(F.lit(width or 0).alias("w"), x.alias("x"), y.alias("y"))))
+        )
+
+    chosen = F.when(span < CELL_WIDTHS[0] * CELLS_ACROSS, cells(CELL_WIDTHS[0]))
+    for width in CELL_WIDTHS[1:]:
+        chosen = chosen.when(span < width * CELLS_ACROSS, cells(width))
+    return valid.select(*keys, "west", "south", "east", "north", F.explode(chosen.otherwise(cells(None))).alias("cell"))
 
 
 def match_boxes(
@@ -113,10 +119,16 @@ def match_boxes(
     join_keys = join_keys or []
     located = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
         *item_keys, *join_keys, "lon", "lat",
-        F.floor("lon").cast("int").alias("cell_lon"),
-        F.floor("lat").cast("int").alias("cell_lat"),
+        F.explode(
+            F.array(
+                *(
+                    F.struct(F.lit(w or 0).alias("w"), _cell(F.col("lon"), w).alias("x"), _cell(F.col("lat"), w).alias("y"))
+                    for w in [*CELL_WIDTHS, None]
+                )
+            )
+        ).alias("cell"),
     )
-    joined = located.join(maybe_broadcast(cells), [*join_keys, "cell_lon", "cell_lat"])
+    joined = located.join(maybe_broadcast(cells), [*join_keys, "cell"])
     return joined.where(
         S.inside(F.col("lon"), F.col("lat"), F.col("west"), F.col("south"), F.col("east"), F.col("north"))
     ).select(*item_keys, *box_keys)

@@ -38,7 +38,7 @@ def model_udf(model_factory: Callable[[], Callable[[str], int]]):
                     errors.append(None)
                 except Exception as e:  # the row falls back to class 0
                     classes.append(None)
-                    errors.append(f"{type(e).__name__}: {e}"[:500])
+                    errors.append(f"{type(e).__name__}: {e}")
             yield pd.DataFrame({"sentiment": pd.array(classes, dtype="Int32"), "error": errors})
 
     return infer

@@ -6,6 +6,7 @@ delivered record, repeats included, as the live stream would.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +60,13 @@ def dedupe_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.dedupe(records(spark, base_dir))
 
 
-def record_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Positions whose value cannot be scored as text, with the first reason."""
-    return quarantine_split(topics.dedupe(records(spark, base_dir)))[1]
+def record_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the records that pass and, apart, those that cannot be scored as text with the first reason."""
+    out_dir = out_dir or fresh_dir(spark, "record_quarantine")
+    passed, held = quarantine_split(topics.dedupe(records(spark, base_dir)))
+    passed.write.parquet(f"{out_dir}/passed")
+    held.write.parquet(f"{out_dir}/quarantined")
+    return spark.read.parquet(f"{out_dir}/quarantined")
 
 
 def quarantine_split(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -181,12 +186,21 @@ def write_batch_counts(counts: DataFrame, sink_dir: str) -> None:
     """Write sparse (batch_id, sentiment, n) counts to the sink.
 
     The sink is partitioned by the hour of the batch and written with dynamic
-    partition overwrite: a write replaces the hours it holds and leaves the
-    others.  ``counts`` must therefore hold whole hours (a backfill does);
-    writing the same batches again replaces their rows rather than adding.
+    partition overwrite.  Batches of those hours that are not written again keep
+    their rows, and batches that are written again have them replaced.
     """
+    spark = counts.sparkSession
+    new = counts.withColumn("batch_hour", F.floor(F.col("batch_id") / 3600).cast("bigint"))
+    try:
+        old = spark.read.schema(new.schema).parquet(sink_dir)
+    except AnalysisException:
+        old = None
+    if old is not None:
+        hours, batches = new.select("batch_hour").distinct(), new.select("batch_id").distinct()
+        stay = old.join(hours, "batch_hour", "left_semi").join(batches, "batch_id", "left_anti")
+        new = new.unionByName(stay)
     (
-        counts.withColumn("batch_hour", F.floor(F.col("batch_id") / 3600).cast("bigint"))
+        new
         .repartition("batch_hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -67,7 +67,7 @@ def sampled_sentiment_share(
     recs = topics.subscribe(table(spark, base_dir, "topic_records"), CHAT_SUBSCRIPTION)
     n = recs.select(*POS).distinct().count()
     p = min(1.0, target / n) if n else 1.0
-    u = (F.xxhash64(*[F.col(c) for c in POS], F.lit(seed)).cast("decimal(20,0)") % F.lit(1 << 53)) / F.lit(float(1 << 53))
+    u = F.pmod(F.xxhash64(*[F.col(c) for c in POS], F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     sampled = recs.where(u < F.lit(p)).select(*POS, "value").dropDuplicates(POS)
     scored = score_messages(sampled.select(*POS, T.decode_utf8(F.col("value")).alias("text")), lexicon(spark, base_dir))
     counts = scored.groupBy("sentiment").agg(F.count(F.lit(1)).alias("k"))

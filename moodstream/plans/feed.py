@@ -51,7 +51,7 @@ def flatten_status(parsed: Column) -> list[Column]:
         user.getField("location").alias("location"),
         parsed.getField("text").alias("text"),
         parsed.getField("lang").alias("lang"),
-        parsed.getField("in_reply_to_status_id").cast("bigint").alias("reply_to"),
+        parsed.getField("in_reply_to_status_id").try_cast("bigint").alias("reply_to"),
         S.point_lon(coords).alias("lon"),
         S.point_lat(coords).alias("lat"),
         S.hashtag_texts(ents).alias("hashtags"),
@@ -67,6 +67,10 @@ def statuses_of(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return routed.where(F.col("kind") == "status").select(*keep, *flatten_status(F.col("parsed")))
 
 
+# The status and the user that a status or notice is about.
+SUBJECT = ["subject_id", "subject_user_id"]
+
+
 # -- registered jobs ----------------------------------------------------------
 
 def feed_source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,24 +112,26 @@ def feed_status_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     unknown message (partitioned by kind, raw value kept), ``failures`` the
     unparseable lines.  The routed lines are written once, partitioned by
     kind, so each line is parsed once; the three outputs are projections of
-    that table.  Returns ``(output, line_id, kind)`` for every line written.
+    that table.  Returns every line written with its kind and the ids it names.
     """
     out_dir = out_dir or fresh_dir(spark, "feed_status_ingest")
     routed = with_parsed(without_idle(feed_lines(spark, base_dir)))
-    staged = routed.select(*LINE, "kind", *flatten_status(F.col("parsed")),
+    staged = routed.select(*LINE, "kind", *S.subject(F.col("kind"), F.col("parsed")), *flatten_status(F.col("parsed")),
                            S.error_reason(F.col("value")).alias("reason"))
     staged.write.partitionBy("kind").parquet(f"{out_dir}/_routed")
     r = spark.read.parquet(f"{out_dir}/_routed")
     r.where(F.col("kind") == "status").select("line_id", "received_at", *STATUS_COLUMNS) \
         .write.parquet(f"{out_dir}/statuses")
-    r.where(~F.col("kind").isin("status", "error")).select(*LINE, "kind") \
+    r.where(~F.col("kind").isin("status", "error")).select(*LINE, "kind", *SUBJECT) \
         .write.partitionBy("kind").parquet(f"{out_dir}/notices")
     r.where(F.col("kind") == "error").select(*LINE, "reason") \
         .write.parquet(f"{out_dir}/failures")
-    st = spark.read.parquet(f"{out_dir}/statuses").select(F.lit("statuses").alias("output"), "line_id", F.lit("status").alias("kind"))
-    no = spark.read.parquet(f"{out_dir}/notices").select(F.lit("notices").alias("output"), "line_id", "kind")
-    fa = spark.read.parquet(f"{out_dir}/failures").select(F.lit("failures").alias("output"), "line_id", F.lit("error").alias("kind"))
-    return st.unionByName(no).unionByName(fa)
+    written = [
+        spark.read.parquet(f"{out_dir}/statuses").select("line_id", F.lit("status").alias("kind"), "status_id", "user_id"),
+        spark.read.parquet(f"{out_dir}/notices").select("line_id", "kind", *SUBJECT),
+        spark.read.parquet(f"{out_dir}/failures").select("line_id", F.lit("error"), *[F.lit(None).cast("bigint")] * 2),
+    ]
+    return written[0].union(written[1]).union(written[2])
 
 
 def feed_health_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -159,6 +159,9 @@ SELECT status_id, line_id, received_at, CAST(deliveries AS BIGINT) AS deliveries
 
 FEED_STATUS_INGEST_SQL = f"""
 WITH {ROUTED}
-SELECT CASE kind WHEN 'status' THEN 'statuses' WHEN 'error' THEN 'failures' ELSE 'notices' END AS output,
-       line_id, kind
+SELECT line_id, kind,
+       CAST(CASE kind WHEN 'status' THEN j->>'$.id' WHEN 'delete' THEN j->>'$.delete.status.id'
+                      WHEN 'scrub_geo' THEN j->>'$.scrub_geo.up_to_status_id' END AS BIGINT) AS status_id,
+       CAST(CASE kind WHEN 'status' THEN j->>'$.user.id' WHEN 'delete' THEN j->>'$.delete.status.user_id'
+                      WHEN 'scrub_geo' THEN j->>'$.scrub_geo.user_id' END AS BIGINT) AS user_id
 FROM routed"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions import statuses as S
 from moodstream.plans.archive import current_statuses
+from moodstream.operators.components import connected_components
 from moodstream.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
@@ -96,27 +97,9 @@ def hashtag_star_edges(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Connected components by least-label propagation until nothing changes.
-
-    Returns (tag, component) with component the least tag of the component.
-    """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    edges = edges.checkpoint()
-    labels = nodes.select("tag", F.col("tag").alias("label")).checkpoint()
-    while True:
-        offered = edges.join(labels.withColumnRenamed("tag", "a"), "a").groupBy("b").agg(
-            F.min("label").alias("offer")
-        )
-        new = (
-            labels.join(offered.withColumnRenamed("b", "tag"), "tag", "left")
-            .select("tag", F.col("label").alias("old"),
-                    F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.drop("old")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    """(tag, component) of every node, with component the least tag it reaches."""
+    found = connected_components(nodes.sparkSession, edges).withColumnRenamed("node", "tag")
+    return nodes.join(found, "tag", "left").select("tag", F.coalesce("component", "tag").alias("component"))
 
 
 def hashtag_cooccurrence_components(spark: SparkSession, base_dir: str) -> DataFrame:
