@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm import bitplanes, exact_dedup, kd_shards, mixing, parity_join, pieces, polytope, toxicity
+from moodstream.llm import bitplanes, exact_dedup, kd_shards, mixing, parity_join, pieces, polytope, repeats, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles agree to 90 %."""
     return parity_join.link_documents(spark, _table(spark, base_dir, "documents"), width=3, percent=90)
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier document holds."""
+    return repeats.remove_repeats(spark, _table(spark, base_dir, "documents")).drop("kept_text")
