@@ -52,7 +52,8 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int
     words = int((lengths * counts).sum())
     if budget >= words:
         return counts.copy()
-    take = np.floor(counts * (budget / words)).astype(np.int64)
+    # Half of a small budget, and FITTED_WORDS of a large one, are left to the exact fit.
+    take = np.floor(counts * ((budget - min(FITTED_WORDS, budget // 2)) / words)).astype(np.int64)
     left = int(budget - (lengths * take).sum())
     order = np.random.default_rng(seed).permutation(len(lengths))
     for i in order:

@@ -27,7 +27,7 @@ from moodstream.operators.skew import spread_join
 from moodstream.session import fresh_dir
 
 LENGTH = 50
-GRAM = 10
+GRAM = 20
 #: Bytes of pieces that one shard's suffix array should hold.
 SHARD_BYTES = 1 << 21
 SPANS = "route bigint, piece_hash bigint, starts array<int>, ends array<int>, owners array<bigint>"
