@@ -39,7 +39,7 @@ BLOCK_IDS = 1 << 16
 #: A file is closed at the first document that brings it to so many ids.
 FILE_IDS = 1 << 20
 #: Words whose ids a worker remembers; the memory starts anew when full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 FILES = "shard int, file int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, planes binary"
 
 
