@@ -24,7 +24,7 @@ from moodstream.operators.components import connected_components
 from moodstream.operators.skew import spread_join
 from moodstream.session import fresh_dir
 
-TABLES = 12
+TABLES = 8
 PROBES = 3
 SEED = 7
 #: Large buckets are compared in squares of so many vectors by so many.
@@ -85,7 +85,7 @@ def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def link(spark: SparkSession, rows: DataFrame, threshold: float = 0.95) -> tuple[DataFrame, DataFrame]:
     """Classes of equal vectors (vector, rep, n) and verified links between them (a, b, cosine).
 
-    ``rows`` has the columns vec_id and vector (array of doubles), all usable.
+    ``rows`` has the columns vec_id and vector (array of floats or doubles), all usable.
     ``rep`` is the smallest vec_id of a class, and a < b.
     """
     folder = fresh_dir(spark, "polytope")
@@ -127,7 +127,7 @@ def near_duplicates(spark: SparkSession, embeddings: DataFrame, threshold: float
     """One row per vector: vec_id, n_links, component_id, kept."""
     vector = F.col("embedding").cast("array<double>")
     fine = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-    rows = embeddings.select("vec_id", F.when(F.coalesce(fine, F.lit(False)), vector).alias("vector"))
+    rows = embeddings.select("vec_id", F.when(F.coalesce(fine, F.lit(False)), F.col("embedding")).alias("vector"))
     usable = rows.filter("vector IS NOT NULL AND vec_id IS NOT NULL")
     classes, links = link(spark, usable, threshold)
     sizes = classes.select(F.col("rep").alias("b"), "n")
