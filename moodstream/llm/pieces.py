@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 REMEMBERED_WORDS = 500_000
+#: Documents whose ids are held at once.
+SLICE = 256
 
 
 class PieceCodec:
@@ -110,7 +112,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     @F.pandas_udf("ids array<int>, n_pieces bigint, ids_crc32 bigint, exact boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = codec(model_path)
-        for texts in batches:
+        for texts in (batch.iloc[at : at + SLICE] for batch in batches for at in range(0, len(batch), SLICE)):
             ids = [None if t is None else coder.encode(t) for t in texts]
             yield pd.DataFrame(
                 {
