@@ -21,11 +21,12 @@ id link with nothing.  Rows that repeat an id count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.operators.components import connected_components
@@ -83,7 +84,7 @@ def parts(codes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def _describe(width: int, percent: int):
+def _describe(width: int):
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 512):
@@ -95,13 +96,23 @@ def _describe(width: int, percent: int):
                         "n_shingles": [len(s) for s in sets],
                         "first": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
                         "second": [int(np.bitwise_xor.reduce(_mix(s)).view(np.int64)) for s in sets],
-                        "keys": [parts(s, percent) if len(s) else np.zeros(0, np.int64) for s in sets],
                     }
                 )
 
     return describe
 
 
+def _deal(width: int, percent: int):
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                part = batch.iloc[at : at + 512]
+                keys = [parts(s, percent) if len(s) else np.zeros(0, np.int64) for s in (shingles(t, width) for t in part["text"])]
+                yield pd.DataFrame({"key": np.concatenate(keys), "rep": np.repeat(part["doc_id"].to_numpy(), [len(k) for k in keys])})
+
+    return deal
+
+
 def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest doc_id it reaches over links).
 
@@ -109,25 +120,25 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent
     """
     folder = fresh_dir(spark, "parity_join")
     same_set = ["n_shingles", "first", "second"]
-    # Only the smallest id of each set carries its keys on.
-    described = docs.select("doc_id", "text").mapInPandas(
-        _describe(width, percent), "doc_id bigint, n_shingles bigint, first bigint, second bigint, keys array<bigint>"
-    )
+    described = docs.select("doc_id", "text").mapInPandas(_describe(width), "doc_id bigint, n_shingles bigint, first bigint, second bigint")
     described.write.parquet(f"{folder}/described")
-    described = spark.read.parquet(f"{folder}/described")
-    rows = described.select("doc_id", *same_set)
+    rows = spark.read.parquet(f"{folder}/described")
     classes = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(F.min("doc_id").alias("rep"))
-    reps = classes.select("rep").distinct()
-    keys = described.select(F.col("doc_id").alias("rep"), "keys").join(reps, "rep").select(F.explode("keys").alias("key"), "rep")
-    shared = keys.groupBy("key").agg(F.min("rep").alias("leader"), F.max("rep").alias("last")).filter("leader < last").drop("last")
-    keys.join(shared, "key").write.parquet(f"{folder}/meetings")
+    # Only the smallest id of each set is dealt into parts.
+    reps = docs.select("doc_id", "text").join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    keys = reps.mapInPandas(_deal(width, percent), "key bigint, rep bigint")
+    # A text has many parts, so even one that all texts share is a small part of the rows.
+    same_part = Window.partitionBy("key")
+    met = keys.withColumn("leader", F.min("rep").over(same_part)).withColumn("last", F.max("rep").over(same_part))
+    met.filter("leader < last").drop("last").write.parquet(f"{folder}/meetings")
     meetings = spark.read.parquet(f"{folder}/meetings")
 
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
-        out = []
+        # A text often stands in many pairs of a batch.
+        known, out = lru_cache(4096)(shingles), []
         for a, b in zip(x, y, strict=True):
-            a, b = shingles(a, width), shingles(b, width)
+            a, b = known(a, width), known(b, width)
             common = len(np.intersect1d(a, b, assume_unique=True))
             out.append(100 * common >= percent * (len(a) + len(b) - common))
         return pd.Series(out, dtype=bool)
