@@ -25,7 +25,6 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,31 +36,42 @@ from moodstream.session import fresh_dir
 BAND_STEPS = 3
 #: Parts for each that two similar sets can differ in, so that enough are not empty.
 SPARE_PARTS = 1.2
-REMEMBERED_WORDS = 500_000
-_codes: dict[bytes, int] = {}
+#: Words end at white space: tab, line breaks, form feed and blank.
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_byte_codes = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(31))) * _ODD
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(32))
 
 
+def word_codes(text: str) -> np.ndarray:
+    """64-bit code of each word, with A-Z as lower case: a polynomial over its bytes."""
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)
+    letters = np.flatnonzero(~SPACES[data])
+    if not len(letters):
+        return np.zeros(0, np.uint64)
+    starts = np.flatnonzero(np.append(True, np.diff(letters) > 1))
+    lengths = np.diff(np.append(starts, len(letters)))
+    place = np.arange(len(letters)) - np.repeat(starts, lengths)
+    powers = np.multiply.accumulate(np.full(lengths.max(), _ODD))
+    return _mix(np.add.reduceat(_byte_codes[data[letters]] * powers[place], starts))
+
+
 def shingles(text: str | None, width: int) -> np.ndarray:
     """Sorted 64-bit codes of the distinct shingles; a text of fewer words is one shingle."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    if len(_codes) > REMEMBERED_WORDS:
-        _codes.clear()
-    for word in set(words).difference(_codes):
-        _codes[word] = xxhash.xxh3_64_intdigest(word)
-    codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
-    width = min(width, len(words))
-    out = np.full(len(words) - width + 1, width, np.uint64)
+    codes = word_codes(text or "")
+    if not len(codes):
+        return codes
+    width = min(width, len(codes))
+    out = np.full(len(codes) - width + 1, width, np.uint64)
     for i in range(width):
-        out = _mix(out + codes[i : len(codes) - width + 1 + i])
-    return np.unique(out)
+        out = out * _ODD + codes[i : len(codes) - width + 1 + i]
+    out = np.sort(_mix(out))
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 def parts(codes: np.ndarray, percent: int) -> np.ndarray:
@@ -84,7 +94,7 @@ def parts(codes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def _describe(width: int):
+def _describe(width: int, percent: int):
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 512):
@@ -96,23 +106,13 @@ def _describe(width: int):
                         "n_shingles": [len(s) for s in sets],
                         "first": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
                         "second": [int(np.bitwise_xor.reduce(_mix(s)).view(np.int64)) for s in sets],
+                        "keys": [parts(s, percent) if len(s) else [] for s in sets],
                     }
                 )
 
     return describe
 
 
-def _deal(width: int, percent: int):
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.iloc[at : at + 512]
-                keys = [parts(s, percent) if len(s) else np.zeros(0, np.int64) for s in (shingles(t, width) for t in part["text"])]
-                yield pd.DataFrame({"key": np.concatenate(keys), "rep": np.repeat(part["doc_id"].to_numpy(), [len(k) for k in keys])})
-
-    return deal
-
-
 def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest doc_id it reaches over links).
 
@@ -120,13 +120,13 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent
     """
     folder = fresh_dir(spark, "parity_join")
     same_set = ["n_shingles", "first", "second"]
-    described = docs.select("doc_id", "text").mapInPandas(_describe(width), "doc_id bigint, n_shingles bigint, first bigint, second bigint")
-    described.write.parquet(f"{folder}/described")
+    schema = "doc_id bigint, n_shingles bigint, first bigint, second bigint, keys array<bigint>"
+    docs.select("doc_id", "text").mapInPandas(_describe(width, percent), schema).write.parquet(f"{folder}/described")
     rows = spark.read.parquet(f"{folder}/described")
-    classes = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(F.min("doc_id").alias("rep"))
-    # Only the smallest id of each set is dealt into parts.
-    reps = docs.select("doc_id", "text").join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    keys = reps.mapInPandas(_deal(width, percent), "key bigint, rep bigint")
+    # Equal sets have equal keys, so those of any member stand for the class.
+    by_set = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set)
+    classes = by_set.agg(F.min("doc_id").alias("rep"))
+    keys = by_set.agg(F.min("doc_id").alias("rep"), F.any_value("keys").alias("keys")).select(F.explode("keys").alias("key"), "rep")
     # A text has many parts, so even one that all texts share is a small part of the rows.
     same_part = Window.partitionBy("key")
     met = keys.withColumn("leader", F.min("rep").over(same_part)).withColumn("last", F.max("rep").over(same_part))
