@@ -152,15 +152,16 @@ def with_rule_version(
     if inline is not None:
         return items.withColumn("version_id", inline).where(F.col("version_id").isNotNull())
     staged = items.withColumn("_ts", ts)
-    lo, hi = staged.agg(F.min("_ts"), F.max("_ts")).first()
+    # Days are taken in the session's time zone, which can differ from the driver's.
+    lo, hi = staged.agg(F.min(F.to_date("_ts")), F.max(F.to_date("_ts"))).first()
     if lo is None:
         return staged.drop("_ts").withColumn("version_id", F.lit(None).cast("bigint")).limit(0)
     order = Window.orderBy("effective_from", "version_id")
     intervals = versions.select(
         "version_id", "effective_from", F.lead("effective_from").over(order).alias("next_from")
     ).where(F.col("next_from").isNull() | (F.col("next_from") > F.col("effective_from")))
-    first_day = F.greatest(F.to_date("effective_from"), F.lit(lo.date()))
-    last_day = F.least(F.coalesce(F.to_date("next_from"), F.lit(hi.date())), F.lit(hi.date()))
+    first_day = F.greatest(F.to_date("effective_from"), F.lit(lo))
+    last_day = F.least(F.coalesce(F.to_date("next_from"), F.lit(hi)), F.lit(hi))
     days = intervals.where(first_day <= last_day).select(
         "version_id", "effective_from", "next_from", F.explode(F.sequence(first_day, last_day)).alias("_day")
     )

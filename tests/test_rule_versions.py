@@ -1,6 +1,7 @@
 """The rule version in force: inlined history and joined history agree."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -29,3 +30,17 @@ def test_inline_and_joined_histories_agree(spark):
         got = dict(archive.with_rule_version(_items(spark), F.col("ts"), _versions(spark), bound)
                    .select("id", "version_id").collect())
         assert got == want, bound
+
+
+def test_joined_history_ignores_the_local_clock(spark, monkeypatch):
+    items = spark.sql("SELECT 1 AS id, TIMESTAMP '2026-03-02 20:00:00' AS ts UNION ALL SELECT 2, TIMESTAMP '2026-03-04 01:00:00'")
+    versions = spark.sql("SELECT 7L AS version_id, TIMESTAMP '2026-03-01 00:00:00' AS effective_from")
+    try:
+        for zone in ("Asia/Tokyo", "America/Los_Angeles"):
+            monkeypatch.setenv("TZ", zone)
+            time.tzset()
+            got = archive.with_rule_version(items, F.col("ts"), versions, 0).select("id", "version_id").collect()
+            assert sorted(map(tuple, got)) == [(1, 7), (2, 7)], zone
+    finally:
+        monkeypatch.undo()
+        time.tzset()
