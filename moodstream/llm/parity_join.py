@@ -6,8 +6,12 @@ sketch with one bit per code.  A shingle that only one of two sets holds
 changes one part, so the number of parts that differ is a lower bound of the
 symmetric difference.  Sets are compared in bands of similar size.  A band has
 more parts than two similar sets of its size can differ in, so such sets
-agree in at least one part (pigeonhole) and meet there.  Their similarity is
-then computed from the texts.
+agree in at least one part (pigeonhole) and meet there.
+
+Each set also has a sketch of ``SKETCH_BITS`` bits, the parity of the shingles
+dealt to each bit.  Two sketches differ in at most as many bits as their sets
+differ in shingles, so a pair whose sketches differ too much cannot link.  Only
+the pairs that remain are compared by their texts.
 
 Texts that meet are first compared with the smallest id of their part only.
 Whatever then lies in one component needs no further comparison; all other
@@ -36,6 +40,8 @@ from moodstream.session import fresh_dir
 BAND_STEPS = 3
 #: Parts for each that two similar sets can differ in, so that enough are not empty.
 SPARE_PARTS = 1.2
+#: Long enough to tell sets of up to a few thousand shingles apart; larger ones are compared by text.
+SKETCH_BITS = 1024
 #: Words end at white space: tab, line breaks, form feed and blank.
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _byte_codes = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
@@ -78,14 +84,14 @@ def parts(codes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the parts of a set in every band where it can meet a similar one."""
     n, step = len(codes), np.log(100 / percent) * BAND_STEPS
     band = int(np.log(n) / step + 1e-9)
-    keys = []
+    high, keys = codes >> np.uint64(32), []
+    sums = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(_mix(codes))])
     # A larger partner may lie in the next band.
     for b in {band, int(np.log(n * 100 / percent) / step + 1e-9)}:
         most = int(np.exp((b + 1) * step) + 1)
         differ = (n + min(most, n * 100 // percent)) * (100 - percent) // (100 + percent)
         count = int(SPARE_PARTS * 2 * most * (100 - percent) / (100 + percent)) + 2
-        edges = np.searchsorted(codes >> np.uint64(32), (np.arange(count, dtype=np.uint64) << np.uint64(32)) // np.uint64(count))
-        sums = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(_mix(codes))])
+        edges = np.searchsorted(high, (np.arange(count, dtype=np.uint64) << np.uint64(32)) // np.uint64(count))
         parity = sums[np.append(edges[1:], n)] ^ sums[edges]
         own = _mix(parity + _mix(np.arange(count, dtype=np.uint64) + np.uint64(b << 32)))
         # Empty parts agree with too many sets; they only count where the others can all differ.
@@ -94,6 +100,12 @@ def parts(codes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def sketch(codes: np.ndarray) -> np.ndarray:
+    """Parity of the shingles dealt to each of ``SKETCH_BITS`` bits, in 64-bit words."""
+    bits = np.bincount((codes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(bits.astype(bool)).view(np.int64)
+
+
 def _describe(width: int, percent: int):
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,6 +118,7 @@ def _describe(width: int, percent: int):
                         "n_shingles": [len(s) for s in sets],
                         "first": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
                         "second": [int(np.bitwise_xor.reduce(_mix(s)).view(np.int64)) for s in sets],
+                        "sketch": [sketch(s) for s in sets],
                         "keys": [parts(s, percent) if len(s) else [] for s in sets],
                     }
                 )
@@ -120,12 +133,13 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent
     """
     folder = fresh_dir(spark, "parity_join")
     same_set = ["n_shingles", "first", "second"]
-    schema = "doc_id bigint, n_shingles bigint, first bigint, second bigint, keys array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, first bigint, second bigint, sketch array<bigint>, keys array<bigint>"
     docs.select("doc_id", "text").mapInPandas(_describe(width, percent), schema).write.parquet(f"{folder}/described")
     rows = spark.read.parquet(f"{folder}/described")
     # Equal sets have equal keys, so those of any member stand for the class.
     by_set = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set)
-    classes = by_set.agg(F.min("doc_id").alias("rep"))
+    by_set.agg(F.min("doc_id").alias("rep"), F.any_value("sketch").alias("sketch")).write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
     keys = by_set.agg(F.min("doc_id").alias("rep"), F.any_value("keys").alias("keys")).select(F.explode("keys").alias("key"), "rep")
     # A text has many parts, so even one that all texts share is a small part of the rows.
     same_part = Window.partitionBy("key")
@@ -143,13 +157,20 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent
             out.append(100 * common >= percent * (len(a) + len(b) - common))
         return pd.Series(out, dtype=bool)
 
-    texts = docs.select("doc_id", "text").join(meetings.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts.dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
+    sketches = classes.select("rep", "n_shingles", "sketch")
+    apart = F.aggregate(F.zip_with("x", "y", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+    may_link = F.greatest(apart, F.abs(F.col("n") - F.col("m"))) * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
+        near = pairs.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b").filter(may_link)
+        near.select("a", "b").write.parquet(f"{folder}/{name}_near")
+        near = spark.read.parquet(f"{folder}/{name}_near")
+        ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        texts.write.parquet(f"{folder}/{name}_texts")
+        texts = spark.read.parquet(f"{folder}/{name}_texts")
         (
-            pairs.join(texts.toDF("a", "x"), "a")
+            near.join(texts.toDF("a", "x"), "a")
             .join(texts.toDF("b", "y"), "b")
             .select("a", "b", similar("x", "y").alias("linked"))
             .write.parquet(f"{folder}/{name}")
@@ -172,7 +193,7 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent
     )
     links = links.unionByName(verified(pairs, "second").filter("linked").select("a", "b"))
     found = connected_components(spark, links).toDF("rep", "part")
-    parts_of = classes.join(found, "rep", "left").select(*same_set, F.coalesce("part", "rep").alias("component_id"))
+    parts_of = classes.drop("sketch").join(found, "rep", "left").select(*same_set, F.coalesce("part", "rep").alias("component_id"))
     usable = "n_shingles > 0 AND doc_id IS NOT NULL"
     linked = spread_join(rows.filter(usable), parts_of, same_set, ["doc_id"]).select("doc_id", "n_shingles", "component_id")
     return linked.unionByName(rows.filter(f"NOT ({usable})").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
