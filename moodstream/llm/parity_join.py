@@ -24,6 +24,7 @@ id link with nothing.  Rows that repeat an id count as one document.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -80,23 +81,31 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return out[np.append(True, out[1:] != out[:-1])]
 
 
+@lru_cache(256)
+def _band(band: int, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Size of the largest set of a band, the first hash of each of its parts, and a code for each part."""
+    most = int(np.exp((band + 1) * np.log(100 / percent) * BAND_STEPS) + 1)
+    count = int(SPARE_PARTS * 2 * most * (100 - percent) / (100 + percent)) + 2
+    places = np.arange(count, dtype=np.uint64)
+    return most, (places << np.uint64(32)) // np.uint64(count) << np.uint64(32), _mix(places + np.uint64(band << 32))
+
+
 def parts(codes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the parts of a set in every band where it can meet a similar one."""
-    n, step = len(codes), np.log(100 / percent) * BAND_STEPS
-    band = int(np.log(n) / step + 1e-9)
-    high, keys = codes >> np.uint64(32), []
-    sums = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(_mix(codes))])
+    n, step = len(codes), math.log(100 / percent) * BAND_STEPS
+    sums = np.zeros(n + 1, np.uint64)
+    np.bitwise_xor.accumulate(_mix(codes), out=sums[1:])
+    keys = []
     # A larger partner may lie in the next band.
-    for b in {band, int(np.log(n * 100 / percent) / step + 1e-9)}:
-        most = int(np.exp((b + 1) * step) + 1)
+    for band in {int(math.log(n) / step + 1e-9), int(math.log(n * 100 / percent) / step + 1e-9)}:
+        most, firsts, names = _band(band, percent)
         differ = (n + min(most, n * 100 // percent)) * (100 - percent) // (100 + percent)
-        count = int(SPARE_PARTS * 2 * most * (100 - percent) / (100 + percent)) + 2
-        edges = np.searchsorted(high, (np.arange(count, dtype=np.uint64) << np.uint64(32)) // np.uint64(count))
-        parity = sums[np.append(edges[1:], n)] ^ sums[edges]
-        own = _mix(parity + _mix(np.arange(count, dtype=np.uint64) + np.uint64(b << 32)))
+        edges = np.append(codes.searchsorted(firsts), n)
+        before = sums[edges]
+        own = _mix((before[1:] ^ before[:-1]) + names)
         # Empty parts agree with too many sets; they only count where the others can all differ.
-        filled = np.append(edges[1:], n) > edges
-        keys.append(own[filled] if filled.sum() > differ else own)
+        filled = edges[1:] > edges[:-1]
+        keys.append(own[filled] if np.count_nonzero(filled) > differ else own)
     return np.concatenate(keys).view(np.int64)
 
 
