@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -29,6 +30,17 @@ REMEMBERED_WORDS = 500_000
 SLICE = 256
 
 
+class _Words(dict):
+    """Ids of words as bytes, worked out when a word is first asked for."""
+
+    def __init__(self, pieces: Callable[[str], list[int]]):
+        self._pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = array("i", self._pieces(word)).tobytes()
+        return ids
+
+
 class PieceCodec:
     """Encoder and decoder for the pieces of one model file."""
 
@@ -51,22 +63,26 @@ class PieceCodec:
                 if self._words.fullmatch(text):
                     ordinary[text] = (i, model.get_score(i))
         self._single = {p for p in ordinary if len(p) == 1}
-        self._automaton, self._known = ahocorasick.Automaton(), {}
+        self._automaton, self._known = ahocorasick.Automaton(), _Words(self._pieces)
         for text, (i, score) in ordinary.items():
             if self._single.issuperset(text):
                 self._automaton.add_word(text, (len(text), i, score))
         self._automaton.make_automaton()
+        self._lengths = np.array([len(t) for t in self._texts])
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._all_texts = np.frombuffer(b"".join(self._texts), np.uint8)
 
     def _split(self, word: str) -> list[int]:
         """The best pieces of a word whose characters all have pieces."""
-        best, last = [0.0] + [float("-inf")] * len(word), [(0, 0)] * (len(word) + 1)
-        for end, (length, piece, score) in self._automaton.iter(word):
-            total = best[end + 1 - length] + score
-            if total > best[end + 1]:
-                best[end + 1], last[end + 1] = total, (length, piece)
-        out, at = [], len(word)
-        while at:
-            length, piece = last[at]
+        # Scores stand at the last character of a prefix; the empty one is at -1, the end of the list.
+        best, last = [float("-inf")] * len(word) + [0.0], [(0, 0, 0.0)] * len(word)
+        for end, found in self._automaton.iter(word):
+            total = best[end - found[0]] + found[2]
+            if total > best[end]:
+                best[end], last[end] = total, found
+        out, at = [], len(word) - 1
+        while at >= 0:
+            length, piece, _ = last[at]
             out.append(piece)
             at -= length
         return out[::-1]
@@ -84,16 +100,17 @@ class PieceCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
-        words, known = self._words.findall(text), self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = np.array(self._pieces(word), "<i4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4")
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        return np.frombuffer(b"".join(map(self._known.__getitem__, self._words.findall(text))), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids."""
-        return b"".join(map(self._texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        lengths = self._lengths[ids]
+        ends = np.cumsum(lengths)
+        # Each byte's place in the joined texts of all pieces.
+        at = np.arange(lengths.sum()) + np.repeat(self._starts[ids] - ends + lengths, lengths)
+        return self._all_texts[at].tobytes().decode("utf-8", "replace")
 
 
 _codecs: dict[str, PieceCodec] = {}
