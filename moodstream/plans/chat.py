@@ -121,7 +121,10 @@ def _scored_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_name(_scored_positions(spark, base_dir)).select(*POS, "sentiment", "name")
+    """Class of each log position; scored before repeats are dropped, so no text is shuffled."""
+    recs = records(spark, base_dir).select(*POS, T.decode_utf8(F.col("value")).alias("text"))
+    scored = score_messages(recs, lexicon(spark, base_dir)).select(*POS, "sentiment")
+    return with_name(topics.dedupe(scored)).select(*POS, "sentiment", "name")
 
 
 def guarded_scoring(spark: SparkSession, base_dir: str) -> DataFrame:

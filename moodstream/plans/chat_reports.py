@@ -33,6 +33,18 @@ def positions(spark: SparkSession, base_dir: str, columns: list[str], subscripti
     return uniq.select(*POS, *[c for c in raw if c not in POS], T.decode_utf8(F.col("value")).alias("text"))
 
 
+def scored_positions(spark: SparkSession, base_dir: str, columns: list[str], subscription: str | None = None) -> DataFrame:
+    """One row per log position with ``columns`` and ``sentiment``.
+
+    Messages are scored first, so the shuffle that drops repeats carries no text.
+    """
+    recs = records(spark, base_dir)
+    if subscription:
+        recs = topics.subscribe(recs, subscription)
+    scored = score_messages(recs.withColumn("text", T.decode_utf8(F.col("value"))), lexicon(spark, base_dir))
+    return scored.select(*POS, *columns, "sentiment").dropDuplicates(POS)
+
+
 def _class_profile(prefix: str = "messages"):
     return [
         F.count(F.lit(1)).alias(prefix),
@@ -44,14 +56,14 @@ def _class_profile(prefix: str = "messages"):
 
 def sentiment_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-class histogram per topic, each log position once."""
-    scored = score_messages(positions(spark, base_dir, []), lexicon(spark, base_dir))
+    scored = scored_positions(spark, base_dir, [])
     sparse = scored.groupBy("topic", "sentiment").agg(F.count(F.lit(1)).alias("n"))
     return dense_classes(sparse, sparse.select("topic").distinct(), "topic")
 
 
 def sentiment_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentiment profile per sending account (null key is its own group)."""
-    scored = score_messages(positions(spark, base_dir, ["key"]), lexicon(spark, base_dir))
+    scored = scored_positions(spark, base_dir, ["key"])
     return scored.groupBy(T.decode_utf8(F.col("key")).alias("account")).agg(*_class_profile())
 
 
@@ -90,18 +102,15 @@ def lexicon_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic: token occurrences, how many the lexicon knows, and unscored messages."""
     lex = lexicon(spark, base_dir)
     msgs = positions(spark, base_dir, []).select(
-        "topic", F.coalesce(T.tokens(F.col("text")), F.array().cast("array<string>")).alias("toks")
+        *POS, F.coalesce(T.tokens(F.col("text")), F.array().cast("array<string>")).alias("toks")
     )
-    per = msgs.select(
-        "topic",
-        F.size("toks").alias("tokens"),
-        F.aggregate(
-            F.col("toks"),
-            F.lit(0),
-            lambda acc, t: acc + F.when(lex.contains(t), 1).otherwise(0),
-        ).alias("matched"),
-    )
-    out = per.groupBy("topic").agg(
+    if lex.inline is not None:
+        known = F.aggregate("toks", F.lit(0), lambda acc, t: acc + F.when(lex.contains(t), 1).otherwise(0))
+        per = msgs.withColumn("matched", known)
+    else:
+        hits = msgs.select(*POS, F.explode("toks").alias("token")).join(lex.weights, "token")
+        per = msgs.join(hits.groupBy(*POS).agg(F.count(F.lit(1)).alias("matched")), POS, "left").fillna(0, ["matched"])
+    out = per.withColumn("tokens", F.size("toks")).groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("tokens").cast("bigint").alias("tokens"),
         F.sum("matched").cast("bigint").alias("matched"),
@@ -177,9 +186,8 @@ def late_record_report(spark: SparkSession, base_dir: str, threshold_us: int = 3
 
 def hourly_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per chat topic and record hour: messages and their sentiment."""
-    msgs = positions(spark, base_dir, ["timestamp", "timestampType"], CHAT_SUBSCRIPTION).where(
+    scored = scored_positions(spark, base_dir, ["timestamp", "timestampType"], CHAT_SUBSCRIPTION).where(
         F.col("timestampType") != -1
     )
-    scored = score_messages(msgs, lexicon(spark, base_dir))
     return scored.groupBy("topic", F.date_trunc("hour", F.col("timestamp")).alias("hour")).agg(*_class_profile())
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.operators.filters import maybe_broadcast
 from moodstream.plans import feed
 from moodstream.plans.archive import archive, current, with_point
 from moodstream.session import fresh_dir
@@ -73,10 +72,9 @@ def apply_delete_notices(spark: SparkSession, base_dir: str, out_dir: str | None
         .where(F.col("status_id").isNotNull())
         .distinct()
     )
-    cur = current(archive(spark, base_dir), ["ingested_at"])
-    kept = cur.join(maybe_broadcast(deleted), "status_id", "left_anti")
-    kept.write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    stored = archive(spark, base_dir)
+    current(stored, stored.columns).join(deleted, "status_id", "left_anti").write.parquet(out_dir)
+    return spark.read.parquet(out_dir).select("status_id", "ingested_at")
 
 
 def apply_geo_scrubs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,17 +92,11 @@ def apply_geo_scrubs(spark: SparkSession, base_dir: str, out_dir: str | None = N
         .groupBy("user_id")
         .agg(F.max("up_to").alias("up_to"))
     )
-    cur = with_point(current(archive(spark, base_dir), ["user", "coordinates"])).select(
-        "status_id", F.col("user").getField("id").alias("user_id"), "lon", "lat"
-    )
-    joined = cur.join(maybe_broadcast(limits), "user_id", "left")
-    scrubbed = F.coalesce(F.col("status_id") <= F.col("up_to"), F.lit(False))
-    out = joined.select(
-        "status_id", "user_id",
-        F.when(~scrubbed, F.col("lon")).alias("lon"),
-        F.when(~scrubbed, F.col("lat")).alias("lat"),
-        scrubbed.alias("scrubbed"),
-    )
-    out.write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    stored = archive(spark, base_dir)
+    user_id = F.col("user").getField("id")
+    joined = current(stored, stored.columns).withColumn("user_id", user_id).join(limits, "user_id", "left")
+    scrubbed = joined.withColumn("scrubbed", F.coalesce(F.col("status_id") <= F.col("up_to"), F.lit(False)))
+    scrubbed = scrubbed.withColumn("coordinates", F.when(~F.col("scrubbed"), F.col("coordinates")))
+    scrubbed.drop("user_id", "up_to").write.parquet(out_dir)
+    return with_point(spark.read.parquet(out_dir)).select("status_id", user_id.alias("user_id"), "lon", "lat", "scrubbed")
 

@@ -198,10 +198,26 @@ def feed_kind_stream_counts(spark: SparkSession, base_dir: str, out_dir: str | N
     return TT.keyed_totals(spark, out_dir, ["kind"])
 
 
+def rules_of_batch(latest: DataFrame, out_dir: str, epoch: int) -> DataFrame:
+    """The rules a batch was first run with; ``latest`` when it has not run before.
+
+    They are saved under ``out_dir``, so a retried batch gives the same rows
+    even if the rules have changed since.
+    """
+    path = f"{out_dir}/rules/{epoch}"
+    latest.write.mode("ignore").parquet(path)
+    saved = latest.sparkSession.read.schema(latest.schema).parquet(path)
+    if saved.isEmpty():
+        # An earlier attempt ended before its rules were written.
+        latest.write.mode("append").parquet(path)
+        saved = latest.sparkSession.read.schema(latest.schema).parquet(path)
+    return saved
+
+
 def _on_filter_batch(rules_path: str, out_dir: str):
     def handle(lines: DataFrame, epoch: int) -> None:
         spark = lines.sparkSession
-        versions = spark.read.parquet(rules_path)  # re-read for every batch
+        versions = rules_of_batch(spark.read.parquet(rules_path), out_dir, epoch)
         routed = feed.with_parsed(feed.without_idle(lines)).where(F.col("kind") == "status")
         parsed = F.col("parsed")
         coords = parsed.getField("coordinates").getField("coordinates")
@@ -213,11 +229,14 @@ def _on_filter_batch(rules_path: str, out_dir: str):
             S.point_lat(coords).alias("lat"),
         )
         # The version in force at the start of the line's one-second batch.
-        items = with_rule_version(items, F.timestamp_seconds(F.col("batch_id")), versions)
+        items = with_rule_version(items, F.timestamp_seconds(F.col("batch_id")), versions).persist()
         # Rows equal in line_id are copies: match each line once, keep repeats after.
         kept = FL.match_rule_versions(items.dropDuplicates(["line_id"]), ["line_id"], versions)
         result = items.select("batch_id", "line_id").join(kept.select("line_id", "version_id"), "line_id")
-        sinks.write_batch(result.withColumnRenamed("batch_id", "second"), f"{out_dir}/kept", epoch)
+        try:
+            sinks.write_batch(result.withColumnRenamed("batch_id", "second"), f"{out_dir}/kept", epoch)
+        finally:
+            items.unpersist()
 
     return handle
 
@@ -226,8 +245,7 @@ def live_filter_update(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Filter the feed stream by the rule version in force for each one-second batch.
 
     Rules are re-read in every micro-batch, so a new version takes effect
-    from the next batch; because each line uses the version in force at its
-    own second, a retried batch picks the same version.
+    from the next batch.  A retried batch uses the rules it was first run with.
     """
     out_dir = out_dir or fresh_dir(spark, "live_filter_update")
     lines = table_stream(spark, base_dir, "feed_lines")

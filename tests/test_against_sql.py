@@ -2,6 +2,7 @@
 
 import pytest
 
+from moodstream.plans import maintenance, maintenance_sql
 from moodstream.plans import (
     archive, archive_sql, chat, chat_reports, chat_reports_sql, chat_sql, feed, feed_sql, streams, streams_sql,
 )
@@ -52,6 +53,8 @@ PAIRS = {
     "live_filter_update": (streams.live_filter_update, streams_sql.LIVE_FILTER_UPDATE_SQL),
     "totals_report": (chat.totals_report, chat_sql.TOTALS_REPORT_SQL),
     "batch_sink": (chat.batch_sink, chat_sql.BATCH_COUNTS_SQL),
+    "apply_delete_notices": (maintenance.apply_delete_notices, maintenance_sql.APPLY_DELETE_NOTICES_SQL),
+    "apply_geo_scrubs": (maintenance.apply_geo_scrubs, maintenance_sql.APPLY_GEO_SCRUBS_SQL),
     "mention_sentiment": (archive.mention_sentiment, archive_sql.MENTION_SENTIMENT_SQL),
     "sentiment_by_language": (archive.sentiment_by_language, archive_sql.SENTIMENT_BY_LANGUAGE_SQL),
     "geo_cell_sentiment": (archive.geo_cell_sentiment, archive_sql.GEO_CELL_SENTIMENT_SQL),

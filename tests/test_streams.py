@@ -68,3 +68,11 @@ def test_capture_restart_neither_loses_nor_repeats(spark):
     streams.wait_for(streams.start_feed_capture(folder_stream(spark, f"{root}/landing", schema), f"{root}/out", "availableNow"))
     got = sorted((r["line_id"], r["value"]) for r in spark.read.parquet(f"{root}/out/raw").collect())
     assert got == [(i, v) for i, _, v in lines if v != "NO-TWEET"]
+
+
+def test_retried_batch_keeps_its_rules(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    old, new = (spark.createDataFrame([(v, [t])], "version_id BIGINT, terms ARRAY<STRING>") for v, t in [(1, "sun"), (2, "rain")])
+    assert streams.rules_of_batch(old, out, 0).collect() == old.collect()
+    assert streams.rules_of_batch(new, out, 0).collect() == old.collect()
+    assert streams.rules_of_batch(new, out, 1).collect() == new.collect()
