@@ -6,7 +6,9 @@ string is routed by its minimiser, the smallest hash among its short grams.
 Neighbouring strings mostly share it and travel as one piece.  Only pieces
 whose minimiser occurs in several documents are cut out.  Equal pieces are
 merged; the rest of a route is laid end to end in shards, whose suffix arrays
-bring equal strings together.
+bring equal strings together.  A phrase that many documents hold between
+different neighbours makes a route too large for that; its strings are grouped
+one by one, which spreads them over all tasks.
 
 Texts are compared as UTF-8, null as empty.  Rows with equal doc_id do not
 remove from each other, and rows without doc_id neither remove nor lose bytes.
@@ -30,6 +32,10 @@ LENGTH = 50
 GRAM = 20
 #: Bytes of pieces that one shard's suffix array should hold.
 SHARD_BYTES = 1 << 21
+#: Routes with more than this part of a shard stay out of the shards, so that none grows far beyond the average.
+ROUTE_PART = 8
+#: Strings in one piece at most; repetitive text can keep one minimiser for as long as it goes on.
+PIECE_STRINGS = 1024
 SPANS = "route bigint, piece_hash bigint, starts array<int>, ends array<int>, owners array<bigint>"
 
 
@@ -66,6 +72,8 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 data = text.encode()
                 found = routes(data)
                 starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+                within = np.arange(len(found)) - np.repeat(starts, np.diff(np.append(starts, len(found))))
+                starts = np.flatnonzero(within % PIECE_STRINGS == 0)
                 ends = np.append(starts[1:], len(found))
                 for i in np.flatnonzero(np.isin(found[starts], wanted)):
                     rows.append((int(found[starts[i]]), doc_id, text_hash, int(starts[i]), data[starts[i] : ends[i] + LENGTH - 1]))
@@ -101,6 +109,17 @@ def _own(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["route", "piece_hash", "starts", "ends", "owners"])
 
 
+def _own_by_string(pieces: DataFrame) -> DataFrame:
+    """Like ``_own`` for pieces of any number: the whole piece with its owner, and each string that a smaller id holds."""
+    strings = pieces.select("route", "piece_hash", "owner", "piece", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH)).alias("at"))
+    strings = strings.select("route", "piece_hash", "owner", "at", F.substring("piece", F.col("at") + 1, F.lit(LENGTH)).alias("string"))
+    shared = strings.groupBy("string").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).filter("low < high")
+    earlier = strings.join(shared, "string").filter("low < owner").select("route", "piece_hash", F.col("at").alias("start"), (F.col("at") + 1).alias("end"), F.col("low").alias("owner"))
+    whole = pieces.select("route", "piece_hash", F.lit(0).alias("start"), (F.octet_length("piece") - LENGTH + 1).alias("end"), "owner")
+    spans = earlier.unionByName(whole).groupBy("route", "piece_hash").agg(F.collect_list(F.struct("start", "end", "owner")).alias("s"))
+    return spans.select("route", "piece_hash", F.col("s.start").alias("starts"), F.col("s.end").alias("ends"), F.col("s.owner").alias("owners"))
+
+
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -139,10 +158,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     places.groupBy("route", "piece_hash").agg(F.min("doc_id").alias("owner"), F.min("piece").alias("piece")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    per_route = distinct.groupBy("route").agg(F.count(F.lit(1)).alias("n"))
+    per_route = distinct.groupBy("route").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("piece")).alias("bytes"))
     size = distinct.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("route"), F.lit(size // SHARD_BYTES + 1))
-    several = distinct.join(per_route.filter("n > 1"), "route").withColumn("shard", shard)
+    large = F.col("bytes") > SHARD_BYTES // ROUTE_PART
+    several = distinct.join(per_route.filter("n > 1").filter(~large), "route").withColumn("shard", shard)
+    crowded = distinct.join(per_route.filter("n > 1").filter(large), "route")
     single = distinct.join(per_route.filter("n = 1"), "route").select(
         "route",
         "piece_hash",
@@ -150,7 +171,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.array(F.octet_length("piece") - LENGTH + 1).alias("ends"),
         F.array("owner").alias("owners"),
     )
-    found = several.groupBy("shard").applyInPandas(_own, SPANS).unionByName(single)
+    found = several.groupBy("shard").applyInPandas(_own, SPANS).unionByName(single).unionByName(_own_by_string(crowded))
     found.write.parquet(f"{folder}/owners")
 
     placed = spread_join(places.drop("piece"), spark.read.parquet(f"{folder}/owners"), ["route", "piece_hash"], ["doc_id", "start"])

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from moodstream.llm import repeats
 from moodstream.llm.repeats import LENGTH, remove_repeats
 from moodstream.llm.suffix_arrays import common_prefixes, suffix_array
 
@@ -52,5 +53,22 @@ def test_removal_matches_brute_force(spark):
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == brute(rows)
 
 
+def test_common_phrase_fills_no_shard(spark, monkeypatch):
+    """Invented texts: one phrase between different neighbours in every document, and a long line of dashes in some."""
+    r = random.Random(4)
+    noise = lambda n: "".join(r.choice("abcdefgh ") for _ in range(n))
+    rows = [(i, noise(60) + "this phrase stands in all of the documents, " * (1 + i % 2) + noise(60) + "-" * (i % 7 * 500)) for i in range(400)]
+    limit, own = 1 << 11, repeats._own
+
+    def bounded(shard):
+        assert shard["piece"].str.len().sum() < 4 * limit
+        return own(shard)
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", limit)
+    monkeypatch.setattr(repeats, "_own", bounded)
+    got = remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string")).drop("kept_text").collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in got} == brute(rows)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark, spark.createDataFrame([], "doc_id long, text string, route int")).count() == 0
