@@ -6,9 +6,11 @@ and comes after it in the output.  Arguments are checked against the schema of
 the tool, and each linked call is written as canonical JSON: sorted keys, no
 blanks, characters unescaped.
 
-A call without a result keeps a null result; results without a call are left
-out.  Of calls or results that repeat an identifier in a conversation the
-first by turn counts.  Calls that wait for each other, or for a call that
+A call without a result keeps a null result.  Of calls or results that repeat
+an identifier in a conversation the first by turn counts.  The others, results
+without a call and calls without an identifier are rows of their own that are
+not valid.  Turns that are neither calls nor results are written as well, so
+that no text of a transcript is lost.  Calls that wait for each other, or for a call that
 does not exist, get no place in the order and are not valid.
 """
 
@@ -21,7 +23,9 @@ from collections.abc import Mapping
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from moodstream.operators.skew import spread_join
 from moodstream.session import fresh_dir
 
 CALL = ["conv_id", "call_id"]
@@ -72,29 +76,61 @@ def _levels(spark: SparkSession, calls: DataFrame) -> DataFrame:
         done = spark.read.parquet(*(f"{folder}/{i}" for i in range(turn + 1)))
 
 
-def link_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """One row per call: conv_id, call_id, turn, level, valid, problem, json.
+def _split(rows: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The first row by turn of each identifier, and all others; ``named`` tells if those have an identifier."""
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    first = rows.filter(named).groupBy(*CALL).agg(F.min(F.struct(*fields)).alias("first"), F.count(F.lit(1)).alias("n"))
+    equal = rows.filter(named).groupBy(*CALL, *fields).agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    later = F.col("copies") - F.struct(*fields).eqNullSafe(F.col("first")).cast("int")
+    again = spread_join(equal, first.filter("n > 1").drop("n"), CALL, fields)
+    again = again.select(*CALL, *fields, F.explode(F.array_repeat(F.lit(True), later)).alias("named"))
+    return first.select(*CALL, "first.*"), again.unionByName(rows.filter(~named).select(*CALL, *fields, F.lit(False).alias("named")))
+
+
+@F.pandas_udf(StringType())
+def _message(role: pd.Series, text: pd.Series) -> pd.Series:
+    return pd.Series([canonical({"role": r, "text": t}) for r, t in zip(role, text, strict=True)], dtype=object)
+
+
+def link_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping], messages: DataFrame | None = None) -> DataFrame:
+    """One row per call, result without its call, and message: conv_id, call_id, turn, level, valid, problem, json.
 
     ``calls`` has conv_id, turn, call_id, tool and arguments (JSON text);
-    ``results`` has conv_id, turn, call_id and content.  Within a conversation
-    the order by level, turn and call_id puts every call after those it uses.
+    ``results`` has conv_id, turn, call_id and content; ``messages``, the other
+    turns, has conv_id, turn, role and text.  Within a conversation the order
+    by level, turn and call_id puts every call after those it uses.  Only
+    linked calls have a level, and messages have no call_id.
     """
-    first = calls.groupBy(*CALL).agg(F.min(F.struct("turn", "tool", "arguments")).alias("c")).select(*CALL, "c.*")
-    answers = results.groupBy(*CALL).agg(F.min(F.struct("turn", "content")).alias("r")).select(*CALL, F.col("r.content").alias("content"))
-    ordered = first.join(_levels(spark, first), CALL, "left").join(answers, CALL, "left")
+    first, more_calls = _split(calls, ["turn", "tool", "arguments"])
+    answers, more_results = _split(results, ["turn", "content"])
+    linked = first.withColumn("is_call", F.lit(True)).join(_levels(spark, first), CALL, "left").join(answers.withColumnRenamed("turn", "answered"), CALL, "full")
+    lost = "result without a call"
+    ordered = (
+        linked.withColumns({"turn": F.coalesce("turn", "answered"), "is_call": F.col("is_call").isNotNull()})
+        .withColumn("fault", F.when(~F.col("is_call"), lost))
+        .drop("answered")
+        .unionByName(more_calls.select("*", F.lit(True).alias("is_call"), F.when(F.col("named"), "repeated call").otherwise("call without an identifier").alias("fault")).drop("named"), True)
+        .unionByName(more_results.select("*", F.lit(False).alias("is_call"), F.when(F.col("named"), "repeated result").otherwise(lost).alias("fault")).drop("named"), True)
+    )
 
     @F.pandas_udf("problem string, json string")
-    def written(call_id: pd.Series, tool: pd.Series, arguments: pd.Series, content: pd.Series, level: pd.Series) -> pd.DataFrame:
+    def written(call_id: pd.Series, tool: pd.Series, arguments: pd.Series, content: pd.Series, level: pd.Series, is_call: pd.Series, fault: pd.Series) -> pd.DataFrame:
         rows = []
-        for i, name, text, result, place in zip(call_id, tool, arguments, content, level, strict=True):
+        for i, name, text, result, place, call, wrong in zip(call_id, tool, arguments, content, level, is_call, fault, strict=True):
+            if not call:
+                rows.append((wrong, canonical({"id": i, "result": result})))
+                continue
             try:
                 values = json.loads(text or "")
             except ValueError:
-                rows.append(("arguments are no JSON", canonical({"arguments": text, "id": i, "result": result, "tool": name})))
+                rows.append((wrong or "arguments are no JSON", canonical({"arguments": text, "id": i, "result": result, "tool": name})))
                 continue
-            wrong = "waits for a call that never ends" if pd.isna(place) else problem(schemas.get(name), values)
+            wrong = wrong or ("waits for a call that never ends" if pd.isna(place) else problem(schemas.get(name), values))
             rows.append((wrong, canonical({"arguments": values, "id": i, "result": result, "tool": name})))
         return pd.DataFrame(rows, columns=["problem", "json"])
 
-    out = ordered.withColumn("w", written("call_id", "tool", "arguments", "content", "level"))
-    return out.select(*CALL, "turn", "level", F.col("w.problem").isNull().alias("valid"), "w.problem", "w.json")
+    out = ordered.withColumn("w", written("call_id", "tool", "arguments", "content", "level", "is_call", "fault"))
+    out = out.select(*CALL, "turn", "level", F.col("w.problem").isNull().alias("valid"), "w.problem", "w.json")
+    if messages is None:
+        return out
+    return out.unionByName(messages.select("conv_id", "turn", F.lit(True).alias("valid"), _message("role", "text").alias("json")), True)

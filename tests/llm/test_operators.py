@@ -185,6 +185,35 @@ def test_tool_calls(spark):
     )
     rows = {r["call_id"]: r for r in got.collect()}
     assert {k: (r["level"], r["valid"]) for k, r in rows.items()} == {
-        "a": (0, True), "b": (1, True), "c": (None, False), "d": (None, False), "e": (0, False), "f": (0, False)
+        "a": (0, True), "b": (1, True), "c": (None, False), "d": (None, False), "e": (0, False), "f": (0, False), "z": (None, False)
     }
     assert rows["a"]["json"] == '{"arguments":{"q":"é"},"id":"a","result":"r","tool":"t"}' and json.loads(rows["b"]["json"])["result"] is None
+
+
+def test_every_turn_of_a_transcript_is_written(spark):
+    """Invented turns: a is called three times and answered twice, z was never called, and one call has no identifier."""
+    calls = [(1, 2, "a", "t", "{}"), (1, 4, "a", "t", "{}"), (1, 4, "a", "t", "{}"), (1, 6, None, "t", "{}")]
+    results = [(1, 3, "a", "r"), (1, 5, "a", "again"), (1, 7, "z", "lost"), (1, 8, None, "nameless")]
+    messages = [(1, 0, "system", "é"), (1, 1, "user", None), (None, None, None, "stray")]
+    got = tool_links.link_calls(
+        spark,
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
+        {"t": {}},
+        spark.createDataFrame(messages, "conv_id long, turn long, role string, text string"),
+    )
+    call = '{"arguments":{},"id":%s,"result":%s,"tool":"t"}'
+    assert Counter((r["turn"], r["problem"], r["json"]) for r in got.collect()) == Counter(
+        [
+            (0, None, '{"role":"system","text":"é"}'),
+            (1, None, '{"role":"user","text":null}'),
+            (None, None, '{"role":null,"text":"stray"}'),
+            (2, None, call % ('"a"', '"r"')),
+            (4, "repeated call", call % ('"a"', "null")),
+            (4, "repeated call", call % ('"a"', "null")),
+            (5, "repeated result", '{"id":"a","result":"again"}'),
+            (6, "call without an identifier", call % ("null", "null")),
+            (7, "result without a call", '{"id":"z","result":"lost"}'),
+            (8, "result without a call", '{"id":null,"result":"nameless"}'),
+        ]
+    )
