@@ -209,6 +209,19 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the smallest doc_id of their component, and all that link with nothing."""
-    dropped = link_documents(spark, docs, width, percent).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents with the smallest doc_id of their component, and all that link with nothing.
+
+    Different texts that share a doc_id are documents of their own.
+    """
+    text_hash = F.xxhash64("text")
+    named = docs.filter("doc_id IS NOT NULL")
+    if named.groupBy("doc_id").agg(F.min(text_hash).alias("low"), F.max(text_hash).alias("high")).filter("low < high").isEmpty():
+        dropped = link_documents(spark, docs, width, percent).filter("doc_id != component_id").select("doc_id").distinct()
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    row = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    ids = named.select(row.alias("_row"), "doc_id").distinct()
+    linked = link_documents(spark, docs.select(row.alias("doc_id"), "text"), width, percent).withColumnRenamed("doc_id", "_row").distinct()
+    linked = linked.join(ids, "_row")
+    first = linked.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    dropped = spread_join(linked, first, ["component_id"], ["_row"]).filter("_row != first._row").select("_row")
+    return docs.withColumn("_row", row).join(dropped, "_row", "left_anti").select(*docs.columns)

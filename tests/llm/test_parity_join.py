@@ -47,3 +47,11 @@ def test_empty_table_null_ids_and_other_columns(spark):
     kept = drop_near_copies(spark, spark.createDataFrame(rows, schema))
     assert kept.columns == ["doc_id", "text", "key", "rep"]
     assert {r["doc_id"] for r in kept.collect()} == {1, None, 3}
+
+
+def test_texts_that_share_an_id_are_dropped_one_by_one(spark):
+    """Invented texts; in each pair of near copies one has the id of a text that stands alone."""
+    words = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, words("a")), (5, words("a") + " end"), (5, words("b")), (7, words("c")), (7, words("d")), (9, words("d") + " end"), (None, words("a"))]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[i] for i in (0, 2, 3, 4, 6)} and kept.count() == 5
