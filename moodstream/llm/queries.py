@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm import bitplanes, exact_dedup, kd_shards, mixing, parity_join, pieces, polytope, repeats, toxicity
+from moodstream.llm import bitplanes, exact_dedup, importance, kd_shards, mixing, packing, parity_join, pieces, polytope, repeats, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,15 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without strings of 50 bytes that an earlier document holds."""
     return repeats.remove_repeats(spark, _table(spark, base_dir, "documents")).drop("kept_text")
+
+
+def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2048 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.write_pieces(spark, _table(spark, base_dir, "documents"), path, end_id=0)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and which twentieth of them is drawn."""
+    return importance.resample(spark, _table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
