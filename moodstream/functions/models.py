@@ -40,7 +40,7 @@ class LexiconModel:
         self.max_tokens = max_tokens
 
     def __call__(self, sentence: str) -> int:
-        toks = _TOKEN.findall(sentence.lower())
+        toks = _TOKEN.findall("".join(c.lower() for c in sentence))
         if self.max_tokens is not None and len(toks) > self.max_tokens:
             raise ValueError(f"sentence of {len(toks)} tokens exceeds {self.max_tokens}")
         return score_class(sum(self.weights.get(t, 0) for t in toks))

@@ -66,7 +66,7 @@ def token_weights(lexicon: DataFrame) -> DataFrame:
     """
     return (
         lexicon.where(F.col("token").isNotNull() & F.col("weight").isNotNull())
-        .groupBy(F.lower("token").alias("token"))
+        .groupBy(T.lower(F.col("token")).alias("token"))
         .agg(F.sum("weight").cast("int").alias("weight"))
     )
 

@@ -38,6 +38,22 @@ STATUS_LAYOUT = (
     f"{CORRUPT} STRING"
 )
 
+# Text fields of the layout, by path, and those of list items.
+TEXT_FIELDS = ["text", "user.location", "warning.code", "warning.message", "disconnect.reason"]
+ITEM_TEXTS = {
+    "urls": ["expanded_url", "display_url"],
+    "media": ["expanded_url", "display_url"],
+    "hashtags": ["text"],
+    "user_mentions": ["screen_name"],
+}
+TEXT_NAMES = "|".join(sorted({p.split(".")[-1] for p in TEXT_FIELDS} | {n for names in ITEM_TEXTS.values() for n in names}))
+_ITEMS = ", ".join(f"{items}: ARRAY<STRUCT<{', '.join(f'{n}: VARIANT' for n in names)}>>" for items, names in ITEM_TEXTS.items())
+# The same fields with whatever they hold.
+TEXT_LAYOUT = (
+    "text VARIANT, user STRUCT<location: VARIANT>, warning STRUCT<code: VARIANT, message: VARIANT>, "
+    f"disconnect STRUCT<reason: VARIANT>, entities STRUCT<{_ITEMS}>"
+)
+
 # Strict JSON: no single quotes, no NaN/Infinity, no unquoted names.
 JSON_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT,
@@ -76,11 +92,31 @@ def _one_value(value: Column) -> Column:
     return F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
 
 
+def _no_string(value: Column) -> Column:
+    """True for a variant that is a number, truth value, list or object."""
+    return ~F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin("STRING", "VOID")
+
+
 def _text_is_no_string(value: Column) -> Column:
-    """True when the line's own ``text`` is a number, list or object."""
-    kind_of_text = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.text", "variant"))
-    # Only lines where some "text" does not start with a quote or null are parsed for its type.
-    return F.regexp_like(value, F.lit(r'"text"\s*:\s*[^"n\s]')) & ~F.coalesce(kind_of_text, F.lit("VOID")).isin("STRING", "VOID")
+    """True when a text field of the layout is a number, truth value, list or object.
+
+    Such values read as text would pass for strings.  Only lines where one of
+    the names is followed by something else than a quote or null are parsed
+    for the types behind them.
+    """
+    typed = F.from_json(value, TEXT_LAYOUT, JSON_OPTIONS)
+    wrong = F.lit(False)
+    for path in TEXT_FIELDS:
+        field = typed
+        for name in path.split("."):
+            field = field.getField(name)
+        wrong = wrong | _no_string(field)
+    for items, names in ITEM_TEXTS.items():
+        found = typed.getField("entities").getField(items)
+        for name in names:
+            texts = F.transform(found, lambda e: e.getField(name))
+            wrong = wrong | F.coalesce(F.exists(texts, _no_string), F.lit(False))
+    return F.when(F.regexp_like(value, F.lit(rf'"({TEXT_NAMES})"\s*:\s*[^"n\s]')), wrong).otherwise(F.lit(False))
 
 
 def is_error(value: Column, parsed: Column) -> Column:

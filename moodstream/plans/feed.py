@@ -15,6 +15,7 @@ from moodstream.session import fresh_dir
 from moodstream.sources.tables import table
 
 LINE = ["line_id", "received_at", "value"]
+LINE_SCHEMA = "line_id BIGINT, received_at TIMESTAMP, value STRING"
 
 # Columns of a flattened status, in table order.
 STATUS_COLUMNS = [

@@ -21,9 +21,23 @@ _ARRAY_PATHS = [
     "$.entities.hashtags", "$.entities.user_mentions",
 ]
 
+# Layout paths that must hold text (or null), and text fields of list items.
+_TEXT_PATHS = ["$.text", "$.user.location", "$.warning.code", "$.warning.message", "$.disconnect.reason"]
+_ITEM_TEXTS = {
+    "urls": ["expanded_url", "display_url"], "media": ["expanded_url", "display_url"],
+    "hashtags": ["text"], "user_mentions": ["screen_name"],
+}
+
 
 def _bad_field() -> str:
     checks = [f"coalesce(json_type(j, '{p}') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)" for p in _INT_PATHS]
+    checks += [f"coalesce(json_type(j, '{p}') NOT IN ('VARCHAR', 'NULL'), false)" for p in _TEXT_PATHS]
+    checks += [
+        f"coalesce(list_bool_or(list_transform(json_extract(j, '$.entities.{items}[*]'), "
+        f"lambda e: coalesce(json_type(e, '$.{field}') NOT IN ('VARCHAR', 'NULL'), false))), false)"
+        for items, fields in _ITEM_TEXTS.items()
+        for field in fields
+    ]
     checks += [f"coalesce(json_type(j, '{p}') NOT IN ('OBJECT', 'NULL'), false)" for p in _OBJECT_PATHS]
     checks += [f"coalesce(json_type(j, '{p}') NOT IN ('ARRAY', 'NULL'), false)" for p in _ARRAY_PATHS]
     checks += [

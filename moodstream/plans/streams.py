@@ -10,6 +10,9 @@ back from the sink.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,22 +31,19 @@ from moodstream.sources import topics
 from moodstream.sources.tables import table
 from moodstream.streaming import sinks
 from moodstream.streaming import totals as TT
+from moodstream.streaming.positions import count_new_positions
 from moodstream.streaming.sources import folder_stream, table_stream
 
 
 def stream_lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
-    lex = Lexicon.from_table(table(spark, base_dir, "lexicon"))
-    if lex.inline is None:
-        raise ValueError("streams score with an inline lexicon; this one is above the inline bound")
-    return lex
+    return Lexicon.from_table(table(spark, base_dir, "lexicon"))
 
 
-def score_records(records: DataFrame, lex: Lexicon, subscription: str = CHAT_SUBSCRIPTION) -> DataFrame:
-    """Subscribed log records with ``sentiment`` (guarded: null or blank -> 0)."""
-    recs = topics.subscribe(records, subscription).select(
+def chat_texts(records: DataFrame, subscription: str = CHAT_SUBSCRIPTION) -> DataFrame:
+    """Subscribed log records with their value as ``text``."""
+    return topics.subscribe(records, subscription).select(
         "topic", "partition", "offset", "key", "timestamp", T.decode_utf8(F.col("value")).alias("text")
     )
-    return score_messages(recs, lex)
 
 
 def wait_for(query: StreamingQuery) -> None:
@@ -52,6 +52,26 @@ def wait_for(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def scored_stream(messages: DataFrame, lex: Lexicon, out_dir: str) -> DataFrame:
+    """A stream of messages with their ``sentiment``, for jobs that read it to the end.
+
+    A lexicon too large to inline needs joins that a stream can't run.  All
+    that has landed is then scored batch by batch into ``out_dir/scored``
+    first, and the result streams from there.
+    """
+    if lex.inline is not None:
+        return score_messages(messages, lex)
+    spark, path = messages.sparkSession, f"{out_dir}/scored"
+    rest = [c for c in messages.columns if c != "text"]
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(score_messages(batch, lex).select(*rest, "sentiment"), path, batch_id)
+
+    writer = messages.writeStream.foreachBatch(score).option("checkpointLocation", f"{out_dir}/_scoring")
+    wait_for(writer.trigger(availableNow=True).start())
+    return folder_stream(spark, path, messages.select(*rest).schema.add("sentiment", "integer"))
+
+
 # -- chat sentiment -------------------------------------------------------------
 
 def start_chat_sentiment(
@@ -60,8 +80,7 @@ def start_chat_sentiment(
     """The continuous sentiment job: score every delivered record and keep
     per-batch counts, running totals and the totals report under ``out_dir``
     (checkpoint in ``out_dir/_checkpoint``)."""
-    scored = score_records(records, lex).select("sentiment")
-    return TT.start_class_totals(scored, out_dir, f"{out_dir}/_checkpoint", trigger)
+    return TT.start_message_totals(chat_texts(records).select("text"), lex, out_dir, f"{out_dir}/_checkpoint", trigger)
 
 
 def run_chat_sentiment(
@@ -84,14 +103,13 @@ def chat_sentiment_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
 def dedupe_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Totals per class counting each log position once, whenever a repeat arrives.
 
-    ``dropDuplicates`` on the position keeps every seen position in the
-    checkpointed state store (no watermark, so they never expire).
+    The checkpointed state holds ranges of the offsets seen, so it grows with
+    the gaps between them and never forgets one.
     """
     out_dir = out_dir or fresh_dir(spark, "dedupe_stream")
-    records = table_stream(spark, base_dir, "topic_records")
-    unique = topics.subscribe(records, CHAT_SUBSCRIPTION).dropDuplicates(topics.POSITION)
-    scored = score_records(unique, stream_lexicon(spark, base_dir)).select("sentiment")
-    wait_for(TT.start_class_totals(scored, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
+    records = chat_texts(table_stream(spark, base_dir, "topic_records")).select(*topics.POSITION, "text")
+    new = count_new_positions(scored_stream(records, stream_lexicon(spark, base_dir), out_dir))
+    wait_for(TT.start_added_totals(new, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
     return TT.latest_totals(spark, out_dir).select("sentiment", "total")
 
 
@@ -103,7 +121,8 @@ def account_totals_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or fresh_dir(spark, "account_totals_stream")
     records = table_stream(spark, base_dir, "topic_records")
-    scored = score_records(records, stream_lexicon(spark, base_dir)).select(
+    texts = chat_texts(records).select("key", "text")
+    scored = scored_stream(texts, stream_lexicon(spark, base_dir), out_dir).select(
         T.decode_utf8(F.col("key")).alias("account"), "sentiment"
     )
     keys = ["account", "sentiment"]
@@ -122,7 +141,8 @@ def windowed_sentiment_stream(
     """
     out_dir = out_dir or fresh_dir(spark, "windowed_sentiment_stream")
     records = table_stream(spark, base_dir, "topic_records")
-    scored = score_records(records, stream_lexicon(spark, base_dir)).where(F.col("timestamp") >= F.lit("1970-01-01"))
+    timed = chat_texts(records).select("timestamp", "text").where(F.col("timestamp") >= F.lit("1970-01-01"))
+    scored = scored_stream(timed, stream_lexicon(spark, base_dir), out_dir)
     ts = scored.select(F.col("timestamp").cast("timestamp").alias("ts"), "sentiment")
     counts = (
         ts.withWatermark("ts", delay)
@@ -152,12 +172,17 @@ def feed_capture_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/raw")
 
 
-def start_feed_capture(lines: DataFrame, out_dir: str, trigger: str = "1 second") -> StreamingQuery:
-    """Append every non-idle line of a feed stream, unchanged, to ``out_dir/raw``."""
+def start_feed_capture(lines: DataFrame, out_dir: str, trigger: str = "1 second", file_lines: int = 0) -> StreamingQuery:
+    """Append every non-idle line of a feed stream, unchanged, to ``out_dir/raw``.
+
+    ``file_lines`` bounds the lines of a file (0: no bound), so that a stream
+    that reads the files can bound its batches.
+    """
     kept = feed.without_idle(lines).select(*feed.LINE)
     writer = (
         kept.writeStream.outputMode("append").format("parquet")
         .option("path", f"{out_dir}/raw").option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .option("maxRecordsPerFile", file_lines)
     )
     writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
     return writer.start()
@@ -182,8 +207,8 @@ def feed_sentiment_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Running class totals of the status lines of the feed stream."""
     out_dir = out_dir or fresh_dir(spark, "feed_sentiment_stream")
     st = feed.statuses_of(table_stream(spark, base_dir, "feed_lines")).select("text")
-    scored = score_messages(st, stream_lexicon(spark, base_dir)).select("sentiment")
-    wait_for(TT.start_class_totals(scored, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
+    lex = stream_lexicon(spark, base_dir)
+    wait_for(TT.start_message_totals(st, lex, out_dir, f"{out_dir}/_checkpoint", "availableNow"))
     return TT.latest_totals(spark, out_dir)
 
 
@@ -214,29 +239,38 @@ def rules_of_batch(latest: DataFrame, out_dir: str, epoch: int) -> DataFrame:
     return saved
 
 
+@contextmanager
+def filtered_lines(lines: DataFrame, versions: DataFrame) -> Iterator[DataFrame]:
+    """Status lines kept by the rules in force at the start of their second, repeats included.
+
+    Columns: batch_id (the second), line_id, text, version_id.
+    """
+    routed = feed.with_parsed(feed.without_idle(lines)).where(F.col("kind") == "status")
+    parsed = F.col("parsed")
+    coords = parsed.getField("coordinates").getField("coordinates")
+    items = routed.select(
+        "line_id",
+        C.batch_id_of("received_at").alias("batch_id"),
+        parsed.getField("text").alias("text"),
+        S.match_words(parsed.getField("text"), parsed.getField("entities")).alias("words"),
+        S.point_lon(coords).alias("lon"),
+        S.point_lat(coords).alias("lat"),
+    )
+    items = with_rule_version(items, F.timestamp_seconds(F.col("batch_id")), versions).persist()
+    # Rows equal in line_id are copies: match each line once, keep repeats after.
+    kept = FL.match_rule_versions(items.dropDuplicates(["line_id"]), ["line_id"], versions)
+    try:
+        yield items.select("batch_id", "line_id", "text").join(kept.select("line_id", "version_id"), "line_id")
+    finally:
+        items.unpersist()
+
+
 def _on_filter_batch(rules_path: str, out_dir: str):
     def handle(lines: DataFrame, epoch: int) -> None:
-        spark = lines.sparkSession
-        versions = rules_of_batch(spark.read.parquet(rules_path), out_dir, epoch)
-        routed = feed.with_parsed(feed.without_idle(lines)).where(F.col("kind") == "status")
-        parsed = F.col("parsed")
-        coords = parsed.getField("coordinates").getField("coordinates")
-        items = routed.select(
-            "line_id",
-            C.batch_id_of("received_at").alias("batch_id"),
-            S.match_words(parsed.getField("text"), parsed.getField("entities")).alias("words"),
-            S.point_lon(coords).alias("lon"),
-            S.point_lat(coords).alias("lat"),
-        )
-        # The version in force at the start of the line's one-second batch.
-        items = with_rule_version(items, F.timestamp_seconds(F.col("batch_id")), versions).persist()
-        # Rows equal in line_id are copies: match each line once, keep repeats after.
-        kept = FL.match_rule_versions(items.dropDuplicates(["line_id"]), ["line_id"], versions)
-        result = items.select("batch_id", "line_id").join(kept.select("line_id", "version_id"), "line_id")
-        try:
-            sinks.write_batch(result.withColumnRenamed("batch_id", "second"), f"{out_dir}/kept", epoch)
-        finally:
-            items.unpersist()
+        versions = rules_of_batch(lines.sparkSession.read.parquet(rules_path), out_dir, epoch)
+        with filtered_lines(lines, versions) as kept:
+            rows = kept.select(F.col("batch_id").alias("second"), "line_id", "version_id")
+            sinks.write_batch(rows, f"{out_dir}/kept", epoch)
 
     return handle
 

@@ -56,10 +56,10 @@ def _json_item_words(path: str, fields: list[str]) -> str:
     return f"coalesce(flatten(list_transform(json_extract(j, '{path}[*]'), lambda e: {A.words_of(joined)})), [])"
 
 
-LIVE_FILTER_UPDATE_SQL = f"""
-WITH {FS.ROUTED},
+_KEPT_LINES = f"""
+{FS.ROUTED},
 items AS (
-  SELECT line_id, CAST(floor(epoch_us(received_at) / 1000000) AS BIGINT) AS batch_id,
+  SELECT line_id, json_extract_string(j, '$.text') AS text, CAST(floor(epoch_us(received_at) / 1000000) AS BIGINT) AS batch_id,
     list_distinct(list_concat(
       {A.words_of("json_extract_string(j, '$.text')")},
       {_json_item_words('$.entities.urls', ['expanded_url', 'display_url'])},
@@ -85,9 +85,20 @@ vboxes AS (
   SELECT version_id, b.west AS west, b.south AS south, b.east AS east, b.north AS north
   FROM (SELECT version_id, unnest(coalesce(boxes, [])) AS b FROM rule_versions)
   WHERE b.west <= b.east AND b.south <= b.north
-)
-SELECT i.batch_id, i.line_id, v.version_id
-FROM items i JOIN ver v USING (batch_id)
-WHERE EXISTS (SELECT 1 FROM vterms t WHERE t.version_id = v.version_id AND list_has_all(i.words, t.tw))
-   OR EXISTS (SELECT 1 FROM vboxes b WHERE b.version_id = v.version_id
-              AND i.lon BETWEEN b.west AND b.east AND i.lat BETWEEN b.south AND b.north)"""
+),
+kept AS (
+  SELECT i.batch_id, i.line_id, i.text, v.version_id
+  FROM items i JOIN ver v USING (batch_id)
+  WHERE EXISTS (SELECT 1 FROM vterms t WHERE t.version_id = v.version_id AND list_has_all(i.words, t.tw))
+     OR EXISTS (SELECT 1 FROM vboxes b WHERE b.version_id = v.version_id
+                AND i.lon BETWEEN b.west AND b.east AND i.lat BETWEEN b.south AND b.north)
+)"""
+
+LIVE_FILTER_UPDATE_SQL = f"WITH {_KEPT_LINES} SELECT batch_id, line_id, version_id FROM kept"
+
+TRACKED_FEED_SENTIMENT_SQL = f"""
+WITH {_KEPT_LINES},
+cur AS (SELECT row_number() OVER () AS status_id, version_id, text FROM kept), {C.WEIGHTS}, {A.STATUS_CLASS}
+SELECT v.version_id, CAST(k.sentiment AS INTEGER) AS sentiment,
+       CAST((SELECT count(*) FROM cls c WHERE c.version_id = v.version_id AND c.sentiment = k.sentiment) AS BIGINT) AS total
+FROM rule_versions v, range(5) k(sentiment)"""

@@ -42,3 +42,33 @@ def read_all(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
+
+
+def write_latest(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write what holds after a batch, in place of what held two batches ago.
+
+    Two partitions take turns, so the table stays small for ever, and a batch
+    that is tried again still finds what held before it.
+    """
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .withColumn("turn", F.lit(batch_id % 2))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("turn")
+        .parquet(path)
+    )
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType, batch_id: int | None = None) -> DataFrame:
+    """What held after ``batch_id``, by default after the last batch; empty when nothing was written."""
+    with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
+    try:
+        if batch_id is not None:
+            rows = spark.read.schema(with_batch).parquet(f"{path}/turn={batch_id % 2}")
+            return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+        rows = spark.read.schema(with_batch).parquet(path).select(*with_batch.names)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    last = rows.agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(F.broadcast(last), "batch_id").drop("batch_id")

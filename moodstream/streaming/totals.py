@@ -21,12 +21,16 @@ runs in ``update`` mode and writes only the keys a batch changed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from moodstream.functions.sentiment import Lexicon
 from moodstream.operators import counts as C
+from moodstream.operators.scoring import score_messages
 from moodstream.streaming import sinks
 
 SNAPSHOT = StructType([StructField("sentiment", IntegerType()), StructField("total", LongType())])
@@ -85,6 +89,40 @@ def start_class_totals(
     return _trigger(writer, trigger).start()
 
 
+def start_message_totals(
+    messages: DataFrame, lexicon: Lexicon, out_dir: str, checkpoint: str, trigger: str = "1 second"
+) -> StreamingQuery:
+    """Start the running per-class totals of a stream of messages (column ``text``).
+
+    A lexicon too large to inline is joined to the tokens of each batch, and
+    the batch's counts are added to the totals after the batch before it.
+    """
+    if lexicon.inline is not None:
+        return start_class_totals(score_messages(messages, lexicon).select("sentiment"), out_dir, checkpoint, trigger)
+    def counted(batch: DataFrame) -> DataFrame:
+        return score_messages(batch, lexicon).groupBy("sentiment").agg(F.count(F.lit(1)).alias("total"))
+
+    return start_added_totals(messages, out_dir, checkpoint, trigger, counted)
+
+
+def start_added_totals(
+    counts: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    trigger: str = "1 second",
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Start running per-class totals of a stream whose batches, once prepared, hold counts (sentiment, total)."""
+    write = _on_class_batch(out_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = sinks.read_batch(batch.sparkSession, f"{out_dir}/snapshots", batch_id - 1, SNAPSHOT)
+        now = before.unionByName(prepare(batch)).groupBy("sentiment").agg(F.sum("total").alias("total"))
+        write(now, batch_id)
+
+    return _trigger(counts.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger).start()
+
+
 def latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Dense totals after the last batch; five zero rows when no batch ran."""
     path = f"{out_dir}/running_totals"
@@ -119,3 +157,14 @@ def keyed_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFram
     updates = spark.read.parquet(f"{out_dir}/updates")
     return updates.groupBy(*keys).agg(F.max_by("total", "batch_id").alias("total"))
 
+
+def add_to_totals(counts: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch's counts (keys and ``total``) to those that held before it.
+
+    For totals whose rows are counted inside ``foreachBatch``.  Trying a batch
+    again replaces what it added.
+    """
+    keys = [c for c in counts.columns if c != "total"]
+    before = sinks.read_latest(counts.sparkSession, path, counts.schema, batch_id - 1)
+    now = before.unionByName(counts).groupBy(*keys).agg(F.sum("total").alias("total"))
+    sinks.write_latest(now, path, batch_id)

@@ -5,6 +5,7 @@ import pytest
 from moodstream.plans import maintenance, maintenance_sql
 from moodstream.plans import (
     archive, archive_sql, chat, chat_reports, chat_reports_sql, chat_sql, feed, feed_sql, streams, streams_sql,
+    tracking, trends, trends_sql,
 )
 from tests.sqlcheck import differences, duck
 
@@ -51,6 +52,12 @@ PAIRS = {
     "feed_sentiment_stream": (streams.feed_sentiment_stream, streams_sql.FEED_SENTIMENT_STREAM_SQL),
     "feed_kind_stream_counts": (streams.feed_kind_stream_counts, streams_sql.FEED_KIND_STREAM_COUNTS_SQL),
     "live_filter_update": (streams.live_filter_update, streams_sql.LIVE_FILTER_UPDATE_SQL),
+    "tracked_feed_sentiment": (tracking.tracked_feed_sentiment, streams_sql.TRACKED_FEED_SENTIMENT_SQL),
+    "archive_sync": (maintenance.archive_sync, maintenance_sql.ARCHIVE_SYNC_SQL),
+    "chat_sessions": (trends.chat_sessions, trends_sql.CHAT_SESSIONS_SQL),
+    "sentiment_alerts": (trends.sentiment_alerts, trends_sql.SENTIMENT_ALERTS_SQL),
+    "trending_hashtags": (trends.trending_hashtags, trends_sql.TRENDING_HASHTAGS_SQL),
+    "reply_threads": (trends.reply_threads, trends_sql.REPLY_THREADS_SQL),
     "totals_report": (chat.totals_report, chat_sql.TOTALS_REPORT_SQL),
     "batch_sink": (chat.batch_sink, chat_sql.BATCH_COUNTS_SQL),
     "apply_delete_notices": (maintenance.apply_delete_notices, maintenance_sql.APPLY_DELETE_NOTICES_SQL),
