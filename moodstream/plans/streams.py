@@ -133,30 +133,41 @@ def account_totals_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
 def windowed_sentiment_stream(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, delay: str = "10 minutes"
 ) -> DataFrame:
-    """Per-minute class counts by record time, final once the watermark passes.
+    """Per-minute class counts by record time over all landed records.
 
     Records later than ``delay`` behind the greatest record time seen so far
     are dropped by the watermark; a window is appended once, when it closes.
     Records without a time (before 1970) are left out.
+
+    The log is taken to end with what has landed: a last tick, later than all
+    records by more than ``delay``, then closes the windows still open.
     """
     out_dir = out_dir or fresh_dir(spark, "windowed_sentiment_stream")
     records = table_stream(spark, base_dir, "topic_records")
     timed = chat_texts(records).select("timestamp", "text").where(F.col("timestamp") >= F.lit("1970-01-01"))
     scored = scored_stream(timed, stream_lexicon(spark, base_dir), out_dir)
     ts = scored.select(F.col("timestamp").cast("timestamp").alias("ts"), "sentiment")
+    tick = table(spark, base_dir, "topic_records").select(
+        F.expr(f"max(timestamp) + INTERVAL {delay} + INTERVAL 2 minutes").alias("ts"), F.lit(None).cast("int").alias("sentiment")
+    )
+    tick.limit(0).write.parquet(f"{out_dir}/ticks")
+    ticks = folder_stream(spark, f"{out_dir}/ticks", ts.schema)
     counts = (
-        ts.withWatermark("ts", delay)
+        ts.unionByName(ticks)
+        .withWatermark("ts", delay)
         .groupBy(F.window("ts", "1 minute").alias("w"), "sentiment")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sentiment", "n")
     )
-    q = (
-        counts.writeStream.outputMode("append").format("parquet")
-        .option("path", f"{out_dir}/windows").option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    wait_for(q)
-    return spark.read.parquet(f"{out_dir}/windows")
+
+    def run() -> None:
+        writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/windows")
+        wait_for(writer.option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
+
+    run()
+    tick.write.mode("append").parquet(f"{out_dir}/ticks")
+    run()
+    return spark.read.parquet(f"{out_dir}/windows").where(F.col("sentiment").isNotNull())
 
 
 # -- feed streams ---------------------------------------------------------------

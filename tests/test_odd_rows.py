@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from moodstream.functions import statuses as S
 from moodstream.functions import text as T
+from moodstream.functions.models import LexiconModel
+from moodstream.functions.sentiment import Lexicon
 from moodstream.operators import filters as FL
 from moodstream.operators.components import connected_components
+from moodstream.operators.scoring import score_messages
 from moodstream.plans import chat, feed
 
 
@@ -22,6 +25,13 @@ def test_capital_sigma_is_lowered_by_character(spark):
     assert df.select(T.tokens(F.col("text"))).first()[0] == ["οδοσ"]
 
 
+def test_lexicon_entries_are_lowered_like_tokens(spark):
+    lex = Lexicon.from_table(spark.createDataFrame([("ΟΔΟΣ", 3), ("οδοσ", 1)], "token STRING, weight INT"))
+    df = spark.createDataFrame([("ΟΔΟΣ",)], "text string")
+    assert score_messages(df, lex).first()["score"] == 4
+    assert LexiconModel({"οδοσ": 4})("ΟΔΟΣ") == 4
+
+
 def test_kinds_of_malformed_lines(spark):
     lines = {
         '{"id":1,"text":"a"} x}': "error",
@@ -31,6 +41,16 @@ def test_kinds_of_malformed_lines(spark):
         '{"id":1,"text":{"a":1}}': "error",
         '{"id":1,"text":"a","entities":{"hashtags":[{"text":"b"}]}}': "status",
         '{"id":1,"text":null}': "unknown",
+        '{"warning":{"code":7,"message":"slow"}}': "error",
+        '{"warning":{"code":"7","message":"slow"}}': "warning",
+        '{"disconnect":{"code":7,"reason":{"a":1}}}': "error",
+        '{"disconnect":{"code":7,"reason":"end"}}': "disconnect",
+        '{"text":"a","user":{"id":1,"location":true}}': "error",
+        '{"text":"a","user":{"id":1,"location":null,"name":5}}': "status",
+        '{"text":"a","entities":{"hashtags":[{"text":"b"},{"text":3}]}}': "error",
+        '{"text":"a","entities":{"urls":[{"expanded_url":"b","display_url":[1]}]}}': "error",
+        '{"text":"a","entities":{"user_mentions":[null,{"screen_name":"b"}]}}': "status",
+        '{"text":"see \\"code\\": 5"}': "status",
         ' {"id":1,"text":"a"} ': "status",
     }
     df = feed.with_parsed(spark.createDataFrame([(v,) for v in lines], "value string"))

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 
 from moodstream.functions.sentiment import Lexicon
 from moodstream.plans import streams
+from moodstream.plans.chat import CHAT_SUBSCRIPTION
+from moodstream.sources import topics
+from moodstream.sources.tables import table
 from moodstream.streaming import sinks
+from moodstream.streaming.positions import count_new_positions
 from moodstream.streaming.sources import folder_stream
-from moodstream.streaming.totals import TOTALS
+from moodstream.streaming.totals import TOTALS, latest_totals, start_added_totals
 
 RECORD_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
@@ -76,3 +80,30 @@ def test_retried_batch_keeps_its_rules(spark):
     assert streams.rules_of_batch(old, out, 0).collect() == old.collect()
     assert streams.rules_of_batch(new, out, 0).collect() == old.collect()
     assert streams.rules_of_batch(new, out, 1).collect() == new.collect()
+
+
+def test_streams_score_with_lexicons_of_any_size(spark, sf_dir, monkeypatch):
+    jobs = [streams.chat_sentiment_stream, streams.dedupe_stream, streams.account_totals_stream]
+    small = [sorted(map(tuple, job(spark, sf_dir).collect()), key=str) for job in jobs]
+    monkeypatch.setattr(streams, "stream_lexicon", lambda s, d: Lexicon.from_table(table(s, d, "lexicon"), inline_limit=0))
+    assert [sorted(map(tuple, job(spark, sf_dir).collect()), key=str) for job in jobs] == small
+
+
+def test_seen_positions_take_little_state(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [("t", 0, o, o % 5) for o in [*range(3000), *range(3100, 5000), *range(100)]]
+    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, sentiment INT")
+    for part in (df.where("offset % 2 = 0"), df):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    new = count_new_positions(folder_stream(spark, f"{root}/landing", df.schema, 1))
+    query = start_added_totals(new, f"{root}/out", f"{root}/checkpoint", "availableNow")
+    streams.wait_for(query)
+    assert {r["sentiment"]: r["total"] for r in latest_totals(spark, f"{root}/out").collect()} == dict.fromkeys(range(5), 980)
+    assert [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]][-1] == 1
+
+
+def test_all_windows_are_counted_at_the_end(spark, sf_dir):
+    windows = streams.windowed_sentiment_stream(spark, sf_dir)
+    records = table(spark, sf_dir, "topic_records").where("timestamp >= '1970-01-01'")
+    assert windows.agg(F.sum("n")).first()[0] == topics.subscribe(records, CHAT_SUBSCRIPTION).count()
+    assert windows.count() == windows.select("window_start", "sentiment").distinct().count()
