@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodstream.llm import exact_dedup, mixing, parity_join, pieces, toxicity
+from moodstream.operators.columns import unused
 from moodstream.session import fresh_dir
 
 #: Documents with a higher toxicity score are dropped.
@@ -19,7 +21,8 @@ MOST_TOXIC = 0.5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.add_scores(spark, docs, model, "_score").filter(f"_score <= {MOST_TOXIC}").select(*docs.columns)
+    score = unused(docs, "score")
+    return toxicity.add_scores(spark, docs, model, score).filter(F.col(score) <= MOST_TOXIC).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
