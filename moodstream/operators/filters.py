@@ -3,14 +3,14 @@
 Both filters are equi-joins against a small rule side, so that they scale in
 the number of statuses and in the number of rules:
 
-* Terms are exploded to ``(term_id, word, n_words)``; a status's distinct
-  words join on ``word`` and a term matches when all of its words were hit.
+* A status's distinct words join on the longest word of each term; the term
+  matches when the status holds its other words, too.
 * Boxes are exploded to the one-degree cells they touch; a point joins on its
   cell and is then checked exactly against the box edges.
 
-The rule side is broadcast only after its row count has been checked against
-``BROADCAST_ROWS``; beyond that the join shuffles on the word or cell and
-adaptive execution splits hot keys.
+The rule side is broadcast only after its rows and bytes have been measured;
+beyond the bounds the join shuffles on the word or cell and adaptive execution
+splits hot keys.
 """
 
 from __future__ import annotations
@@ -21,18 +21,19 @@ from pyspark.sql import functions as F
 from moodstream.functions import statuses as S
 from moodstream.functions import text as T
 
-# Largest rule table (exploded rows) that is broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# Largest rule table that is broadcast to every task: rows, and bytes as JSON.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64_000_000
 
 
-def bounded_count(df: DataFrame, bound: int) -> int:
-    """Row count of ``df``, but never counting past ``bound + 1``."""
-    return df.limit(bound + 1).count()
+def maybe_broadcast(df: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it has at most so many rows and bytes, else ``df``.
 
-
-def maybe_broadcast(df: DataFrame, bound: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``bound`` rows, else ``df``."""
-    return F.broadcast(df) if bounded_count(df, bound) <= bound else df
+    No more than ``rows + 1`` rows are measured.
+    """
+    measured = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("size")).limit(rows + 1)
+    n, found = measured.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    return F.broadcast(df) if n <= rows and found <= size else df
 
 
 # -- terms ----------------------------------------------------------------------
@@ -42,38 +43,39 @@ def term_words(terms: DataFrame, term: str = "term") -> Column:
     return F.array_distinct(T.words(F.col(term)))
 
 
-def exploded_terms(terms: DataFrame, keys: list[str], term: str = "term") -> DataFrame:
-    """(keys.., n_words, word) for every term with at least one word."""
-    w = terms.select(*keys, term_words(terms, term).alias("_w")).where(F.size("_w") > 0)
-    return w.select(*keys, F.size("_w").alias("n_words"), F.explode("_w").alias("word"))
+def term_lookups(terms: DataFrame, keys: list[str], term: str = "term") -> DataFrame:
+    """(keys.., word, others): each term's longest word, and its other words.
+
+    Long words are rare, so few items hold one without matching its term.
+    Terms without a word never match and are left out.
+    """
+    found = terms.select(*keys, term_words(terms, term).alias("_w")).where(F.size("_w") > 0)
+    longest = F.array_max(F.transform("_w", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))
+    picked = found.withColumn("word", longest.getField("word"))
+    return picked.select(*keys, "word", F.array_except("_w", F.array("word")).alias("others"))
 
 
 def match_terms(
     items: DataFrame,
     item_keys: list[str],
     words: str,
-    term_rows: DataFrame,
+    lookups: DataFrame,
     term_keys: list[str],
     join_keys: list[str] | None = None,
 ) -> DataFrame:
     """Pairs (item_keys.., term_keys..) where every word of the term is a word
     of the item.
 
-    ``items`` has distinct ``words`` per row; ``term_rows`` comes from
-    ``exploded_terms``.  ``join_keys`` are extra equality keys present on both
-    sides (a rule version, say).  After the word join, counting hits per
-    (item, term) keeps the item keys first, so an input already partitioned by
-    them is not shuffled again.
+    ``items`` has distinct ``words`` per row; ``lookups`` comes from
+    ``term_lookups``.  ``join_keys`` are extra equality keys present on both
+    sides (a rule version, say).  Items meet a term by its longest word only,
+    so a common word of a long term causes no joined rows; the other words are
+    then looked for in the item itself.
     """
     join_keys = join_keys or []
-    exploded = items.select(*item_keys, *join_keys, F.explode(F.col(words)).alias("word"))
-    hits = exploded.join(maybe_broadcast(term_rows), [*join_keys, "word"])
-    return (
-        hits.groupBy(*item_keys, *term_keys, "n_words")
-        .agg(F.count(F.lit(1)).alias("_hits"))
-        .where(F.col("_hits") == F.col("n_words"))
-        .select(*item_keys, *term_keys)
-    )
+    exploded = items.select(*item_keys, *join_keys, F.col(words).alias("_all"), F.explode(words).alias("word"))
+    met = exploded.join(maybe_broadcast(lookups), [*join_keys, "word"])
+    return met.where(F.forall("others", lambda w: F.array_contains("_all", w))).select(*item_keys, *term_keys)
 
 
 # -- boxes ----------------------------------------------------------------------
@@ -137,12 +139,12 @@ def match_boxes(
 # -- versioned rules ------------------------------------------------------------
 
 def version_terms(versions: DataFrame) -> DataFrame:
-    """(version_id, term_pos, n_words, word) of every term of every rule version."""
+    """Lookup words of every term of every rule version, by version_id and term_pos."""
     rows = versions.select(
         "version_id",
         F.posexplode(F.coalesce(F.col("terms"), F.array().cast("array<string>"))).alias("term_pos", "term"),
     )
-    return exploded_terms(rows, ["version_id", "term_pos"])
+    return term_lookups(rows, ["version_id", "term_pos"])
 
 
 def version_cells(versions: DataFrame) -> DataFrame:

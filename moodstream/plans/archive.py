@@ -67,8 +67,14 @@ def scored_current(spark: SparkSession, base_dir: str, columns: list[str]) -> Da
     return score_messages(cur, lexicon(spark, base_dir))
 
 
+def scored_located(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current statuses that have a point, with ``lon``, ``lat`` and ``sentiment``."""
+    cur = with_point(current_statuses(spark, base_dir, ["text", "coordinates"])).where("lon IS NOT NULL")
+    return score_messages(cur, lexicon(spark, base_dir))
+
+
 def _terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FL.exploded_terms(table(spark, base_dir, "watch_terms"), ["term_id"])
+    return FL.term_lookups(table(spark, base_dir, "watch_terms"), ["term_id"])
 
 
 def _box_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,7 +199,7 @@ def term_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def box_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-class histogram of the current statuses inside each valid box."""
-    cur = with_point(scored_current(spark, base_dir, ["coordinates"]))
+    cur = scored_located(spark, base_dir)
     cells = _box_cells(spark, base_dir)
     pairs = FL.match_boxes(cur, ["status_id", "sentiment"], cells, ["box_id"])
     sparse = pairs.groupBy("box_id", "sentiment").agg(F.count(F.lit(1)).alias("n"))
@@ -223,7 +229,7 @@ def sentiment_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def geo_cell_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statuses and sentiment per one-degree cell of valid points."""
-    cur = with_point(scored_current(spark, base_dir, ["coordinates"]))
+    cur = scored_located(spark, base_dir)
     located = cur.where(F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90)).select(
         F.floor("lon").cast("int").alias("cell_lon"), F.floor("lat").cast("int").alias("cell_lat"), "sentiment")
     return located.groupBy("cell_lon", "cell_lat").agg(
@@ -236,15 +242,15 @@ def geo_cell_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def reply_sentiment_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """25 rows: parent class x reply class, counting replies to current statuses.
 
-    The reply side is joined on the parent's id; both sides are reduced to
-    (id, class) first, so the join shuffles two narrow tables.
+    Replies are counted by parent and class before the join, so a status with
+    very many replies takes five rows to its task and not one for each.
     """
     cur = scored_current(spark, base_dir, ["in_reply_to_status_id"])
     parents = cur.select(F.col("status_id").alias("parent_id"), F.col("sentiment").alias("parent_sentiment"))
     replies = cur.where(F.col("in_reply_to_status_id").isNotNull()).select(
         F.col("in_reply_to_status_id").alias("parent_id"), F.col("sentiment").alias("reply_sentiment"))
-    sparse = replies.join(parents, "parent_id").groupBy("parent_sentiment", "reply_sentiment").agg(
-        F.count(F.lit(1)).alias("n"))
+    counted = replies.groupBy("parent_id", "reply_sentiment").agg(F.count(F.lit(1)).alias("n"))
+    sparse = counted.join(parents, "parent_id").groupBy("parent_sentiment", "reply_sentiment").agg(F.sum("n").alias("n"))
     grid = spark.range(N_CLASSES * N_CLASSES).select(
         (F.col("id") / N_CLASSES).cast("int").alias("parent_sentiment"),
         (F.col("id") % N_CLASSES).cast("int").alias("reply_sentiment"),

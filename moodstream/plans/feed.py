@@ -91,6 +91,24 @@ def parse_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     return statuses_of(feed_lines(spark, base_dir))
 
 
+def feed_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deletions, scrubs, limits, warnings and disconnects as typed rows, repeats kept.
+
+    Only the object that gives a line its kind is read.
+    """
+    routed = with_parsed(without_idle(feed_lines(spark, base_dir))).where(F.col("kind").isin(S.NOTICE_KINDS))
+    kind, parsed = F.col("kind"), F.col("parsed")
+    status_id, user_id = S.subject(kind, parsed)
+    warning, disconnect = parsed.getField("warning"), parsed.getField("disconnect")
+    return routed.select(
+        "line_id", "received_at", "kind", status_id.alias("status_id"), user_id.alias("user_id"),
+        F.when(kind == "limit", parsed.getField("limit").getField("track")).alias("missed"),
+        F.when(kind == "warning", warning.getField("code"))
+        .when(kind == "disconnect", disconnect.getField("code").cast("string")).alias("code"),
+        F.when(kind == "warning", warning.getField("message")).when(kind == "disconnect", disconnect.getField("reason")).alias("message"),
+    )
+
+
 def quarantined(routed: DataFrame) -> DataFrame:
     """Error lines of a routed feed with the reason they failed."""
     return routed.where(F.col("kind") == "error").select(

@@ -179,3 +179,13 @@ SELECT line_id, kind,
        CAST(CASE kind WHEN 'status' THEN j->>'$.user.id' WHEN 'delete' THEN j->>'$.delete.status.user_id'
                       WHEN 'scrub_geo' THEN j->>'$.scrub_geo.user_id' END AS BIGINT) AS user_id
 FROM routed"""
+
+FEED_NOTICES_SQL = f"""
+WITH {ROUTED}
+SELECT line_id, received_at, kind,
+       CAST(CASE kind WHEN 'delete' THEN j->>'$.delete.status.id' WHEN 'scrub_geo' THEN j->>'$.scrub_geo.up_to_status_id' END AS BIGINT) AS status_id,
+       CAST(CASE kind WHEN 'delete' THEN j->>'$.delete.status.user_id' WHEN 'scrub_geo' THEN j->>'$.scrub_geo.user_id' END AS BIGINT) AS user_id,
+       CAST(CASE kind WHEN 'limit' THEN j->>'$.limit.track' END AS BIGINT) AS missed,
+       CASE kind WHEN 'warning' THEN j->>'$.warning.code' WHEN 'disconnect' THEN j->>'$.disconnect.code' END AS code,
+       CASE kind WHEN 'warning' THEN j->>'$.warning.message' WHEN 'disconnect' THEN j->>'$.disconnect.reason' END AS message
+FROM routed WHERE kind IN ('delete', 'scrub_geo', 'limit', 'warning', 'disconnect')"""

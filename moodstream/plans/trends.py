@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from moodstream.functions import statuses as S
 from moodstream.functions import text as T
+from moodstream.functions.sentiment import token_weights
+from moodstream.operators.ordered import as_of
+from moodstream.operators.scoring import with_longest
 from moodstream.operators.sessions import gap_sessions
 from moodstream.operators.threads import find_roots
 from moodstream.plans.archive import current_statuses, scored_current
 from moodstream.plans.chat import CHAT_SUBSCRIPTION
+from moodstream.plans.chat import records as chat_records
 from moodstream.plans.chat_reports import hourly_sentiment_trend, scored_positions
 from moodstream.session import fresh_dir
+from moodstream.sources import topics
+from moodstream.sources.tables import table
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 HOURS_BEFORE = 24
+DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
 
 def chat_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,3 +113,53 @@ def reply_threads(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(F.when(F.col("depth") == 0, F.col("sentiment"))).alias("root_sentiment"),
         F.avg(reply).alias("reply_sentiment"),
     ).where("statuses > 1")
+
+
+def mood_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each lexicon word moved a topic's average score from one day to the next."""
+    records = topics.subscribe(chat_records(spark, base_dir), CHAT_SUBSCRIPTION).where("timestampType <> -1")
+    read = with_longest(records.withColumn("text", T.decode_utf8(F.col("value")))).where("longest IS NOT NULL")
+    # Only the tokens of the longest sentence cross the shuffle that drops repeated deliveries.
+    messages = read.select(*topics.POSITION, F.to_date("timestamp").alias("day"), T.tokens(F.col("longest.sentence")).alias("tokens"))
+    # Each message adds one null, so its day's messages are counted along with the tokens.
+    marked = F.explode(F.array_append("tokens", F.lit(None).cast("string"))).alias("token")
+    counted = messages.dropDuplicates(topics.POSITION).select("topic", "day", marked).groupBy("topic", "day", "token")
+    folder = f"{fresh_dir(spark, 'mood_drivers')}/uses"
+    counted.agg(F.count(F.lit(1)).alias("n")).write.parquet(folder)
+    counts, next_day = spark.read.parquet(folder), F.date_add("day", 1).alias("day")
+
+    sizes = counts.where("token IS NULL")
+    pairs = sizes.select("topic", "day", F.col("n").alias("size")).join(sizes.select("topic", next_day, F.col("n").alias("size_before")), ["topic", "day"])
+    uses = counts.join(token_weights(table(spark, base_dir, "lexicon")).where("weight <> 0"), "token")
+    now, before = (uses.select("topic", d, "token", "weight", F.col("n").alias(c)) for d, c in (("day", "uses"), (next_day, "uses_before")))
+    both = now.unionByName(before, allowMissingColumns=True).groupBy("topic", "day", "token", "weight")
+    summed = both.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("uses", "uses_before"))).join(pairs, ["topic", "day"])
+    change = F.col("uses") / F.col("size") - F.col("uses_before") / F.col("size_before")
+    same_rate = F.col("uses") * F.col("size_before") == F.col("uses_before") * F.col("size")
+    return summed.select(
+        "topic", "day", "token", "weight", "uses", "uses_before",
+        F.when(same_rate, 0.0).otherwise(F.col("weight") * change).alias("contribution"),
+    )
+
+
+def public_escalations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Negative statuses by accounts that had written to support within the 24 hours before, with the last such message."""
+    columns = ["key", "timestamp", "timestampType"]
+    support = scored_positions(spark, base_dir, columns, "chat.support").where("key IS NOT NULL AND timestampType <> -1")
+    at = F.unix_micros("timestamp").alias("at")
+    event = F.struct(F.unix_micros("timestamp").alias("at"), "partition", "offset", "timestamp", "sentiment").alias("event")
+    events = support.select(T.decode_utf8(F.col("key")).alias("account"), at, event)
+
+    negative = scored_current(spark, base_dir, ["user", "created_at"]).where("sentiment <= 1 AND status = 'ok' AND user.id IS NOT NULL")
+    until = F.unix_micros("created_at")
+    # How much had been sent by then, and how much before the day began.
+    moments = F.explode(F.array(until, until - DAY_MICROS - 1)).alias("at")
+    probes = negative.select(F.col("user.id").cast("string").alias("account"), moments, "status_id", "created_at", "sentiment")
+    answers = as_of(probes, events, "account", "at", DAY_MICROS)
+    both = answers.groupBy("status_id", "account", "created_at", "sentiment").agg(
+        (F.max("seen") - F.min("seen")).alias("messages"), F.max_by("latest", "at").alias("latest")
+    )
+    return both.where("messages > 0").select(
+        "status_id", "account", "created_at", "sentiment", "messages",
+        F.col("latest.timestamp").alias("support_at"), F.col("latest.sentiment").alias("support_sentiment"),
+    )

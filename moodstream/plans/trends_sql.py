@@ -5,8 +5,8 @@ from a recursive walk down from their roots, so neither shares its method
 with the Spark job.
 """
 
-from moodstream.plans.archive_sql import CURRENT, SCORED
-from moodstream.plans.chat_sql import ALL_CTES, decoded
+from moodstream.plans.archive_sql import CURRENT, SCORED, STATUS_CLASS
+from moodstream.plans.chat_sql import ALL_CTES, TOKEN_RE, decoded
 
 _CHAT = "('chat.public', 'chat.public.eu', 'chat.support')"
 
@@ -88,3 +88,42 @@ SELECT w.root_id, CAST(count(*) AS BIGINT) AS statuses, CAST(max(w.depth) AS INT
        avg(c.sentiment) FILTER (WHERE w.depth > 0) AS reply_sentiment
 FROM walk w JOIN cls c ON c.status_id = w.status_id
 GROUP BY w.root_id HAVING count(*) > 1"""
+
+MOOD_DRIVERS_SQL = f"""
+WITH {ALL_CTES},
+said AS (
+  SELECT l.topic, CAST(p.ts AS DATE) AS day, l.sentence
+  FROM longest l
+  JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts, timestampType FROM topic_records) p
+    USING (topic, "partition", "offset")
+  WHERE l.topic IN {_CHAT} AND p.timestampType <> -1
+),
+days AS (SELECT topic, day, count(*) AS n FROM said GROUP BY 1, 2),
+used AS (
+  SELECT topic, day, token, count(*) AS n
+  FROM (SELECT topic, day, unnest(regexp_extract_all(lower(sentence), '{TOKEN_RE}')) AS token FROM said) GROUP BY 1, 2, 3
+),
+pairs AS (SELECT a.topic, a.day, a.n, b.n AS n_before FROM days a JOIN days b ON b.topic = a.topic AND b.day + 1 = a.day)
+SELECT p.topic, p.day, w.token, CAST(w.weight AS INTEGER) AS weight,
+       CAST(coalesce(u.n, 0) AS BIGINT) AS uses, CAST(coalesce(b.n, 0) AS BIGINT) AS uses_before,
+       w.weight * (coalesce(u.n, 0) / p.n - coalesce(b.n, 0) / p.n_before) AS contribution
+FROM pairs p CROSS JOIN weights w
+LEFT JOIN used u ON u.topic = p.topic AND u.day = p.day AND u.token = w.token
+LEFT JOIN used b ON b.topic = p.topic AND b.day + 1 = p.day AND b.token = w.token
+WHERE w.weight <> 0 AND (u.n IS NOT NULL OR b.n IS NOT NULL)"""
+
+PUBLIC_ESCALATIONS_SQL = f"""
+WITH {ALL_CTES}, {CURRENT}, {STATUS_CLASS},
+support AS (
+  SELECT {decoded('p.key')} AS account, p.ts, c."partition" AS part, c."offset" AS off, c.sentiment
+  FROM msg_class c
+  JOIN (SELECT DISTINCT topic, "partition", "offset", key, "timestamp" AS ts, timestampType FROM topic_records) p
+    USING (topic, "partition", "offset")
+  WHERE c.topic = 'chat.support' AND p.timestampType <> -1 AND p.key IS NOT NULL
+)
+SELECT s.status_id, m.account, s.created_at, s.sentiment, CAST(count(*) AS BIGINT) AS messages,
+       max(m.ts) AS support_at, arg_max(m.sentiment, (m.ts, m.part, m.off)) AS support_sentiment
+FROM cls s JOIN support m
+  ON m.account = CAST(s."user".id AS VARCHAR) AND m.ts <= s.created_at AND m.ts >= s.created_at - INTERVAL 24 HOUR
+WHERE s.sentiment <= 1 AND s.status = 'ok'
+GROUP BY s.status_id, m.account, s.created_at, s.sentiment"""

@@ -3,36 +3,41 @@
 ``start_class_totals`` runs one streaming aggregation in ``complete`` mode:
 Spark keeps the per-key totals in its state store (checkpointed, so a
 restart resumes them) and hands the full, tiny result to ``foreachBatch``
-after every micro-batch.  That function writes, each as partition
-``batch_id=N`` (replaced on a retry):
+after every micro-batch.  That function writes two tables:
 
-* ``snapshots``       every key's total after batch N (any class value);
-* ``batch_counts``    the sparse counts of batch N: the non-zero
-                      differences between snapshots N and N-1;
-* ``running_totals``  five rows, classes 0-4, 0 for classes not seen;
-* ``totals_report``   five lines ``Acc <class>: <total>``.
+* ``latest``          every class's total after the last batch; its size
+                      doesn't grow with the number of batches;
+* ``running_totals``  one partition ``batch_id=N`` per batch, replaced on a
+                      retry: for each class its name, ``n`` (rows of the
+                      batch), ``total`` and the report line
+                      ``Acc <class>: <total>``.
 
 Each record is scored once; the aggregation has a map-side partial step, so
 only one row per key and task crosses the shuffle.
 
 ``start_keyed_totals`` is the same for a large key space (per account): it
-runs in ``update`` mode and writes only the keys a batch changed.
+runs in ``update`` mode and writes only the keys a batch changed.  From time
+to time all of them are merged into one table, so reading the totals never
+goes through the whole history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from moodstream.functions.sentiment import Lexicon
+from moodstream.functions.sentiment import Lexicon, class_name
 from moodstream.operators import counts as C
 from moodstream.operators.scoring import score_messages
 from moodstream.streaming import sinks
 
+#: Batches of keyed totals between merges.
+MERGE_EVERY = 100
+
 SNAPSHOT = StructType([StructField("sentiment", IntegerType()), StructField("total", LongType())])
 TOTALS = StructType([
     StructField("sentiment", IntegerType()), StructField("name", StringType()), StructField("total", LongType())
@@ -45,11 +50,9 @@ def _trigger(writer, trigger: str):
     return writer.trigger(processingTime=trigger)
 
 
-def report_lines(totals: DataFrame) -> DataFrame:
-    """``Acc <class>: <total>`` for each row of (sentiment, total)."""
-    return totals.select(
-        "sentiment", F.format_string("Acc %d: %d", F.col("sentiment"), F.col("total")).alias("line")
-    )
+def report_line(sentiment: Column, total: Column) -> Column:
+    """``Acc <class>: <total>``."""
+    return F.format_string("Acc %d: %d", sentiment, total)
 
 
 def dense_totals(snapshot: DataFrame) -> DataFrame:
@@ -59,19 +62,19 @@ def dense_totals(snapshot: DataFrame) -> DataFrame:
 
 def _on_class_batch(out_dir: str):
     def handle(snapshot: DataFrame, batch_id: int) -> None:
-        spark = snapshot.sparkSession
-        sinks.write_batch(snapshot.select("sentiment", "total"), f"{out_dir}/snapshots", batch_id)
-        now = sinks.read_batch(spark, f"{out_dir}/snapshots", batch_id, SNAPSHOT)
-        before = sinks.read_batch(spark, f"{out_dir}/snapshots", batch_id - 1, SNAPSHOT)
-        counts = (
-            now.join(before.withColumnRenamed("total", "_before"), "sentiment", "left")
-            .select("sentiment", (F.col("total") - F.coalesce(F.col("_before"), F.lit(0))).alias("n"))
-            .where(F.col("n") > 0)
+        spark, latest = snapshot.sparkSession, f"{out_dir}/latest"
+        sinks.write_latest(snapshot.select("sentiment", "total"), latest, batch_id)
+        now = sinks.read_latest(spark, latest, SNAPSHOT, batch_id)
+        before = sinks.read_latest(spark, latest, SNAPSHOT, batch_id - 1).withColumnRenamed("total", "before")
+        every = now.unionByName(dense_totals(now).select("sentiment", "total")).distinct()
+        rows = every.join(before, "sentiment", "left").select(
+            "sentiment",
+            class_name(F.col("sentiment")).alias("name"),
+            (F.col("total") - F.coalesce("before", F.lit(0))).alias("n"),
+            "total",
+            report_line(F.col("sentiment"), F.col("total")).alias("line"),
         )
-        sinks.write_batch(counts, f"{out_dir}/batch_counts", batch_id)
-        dense = dense_totals(now)
-        sinks.write_batch(dense, f"{out_dir}/running_totals", batch_id)
-        sinks.write_batch(report_lines(dense), f"{out_dir}/totals_report", batch_id)
+        sinks.write_batch(rows.coalesce(1), f"{out_dir}/running_totals", batch_id)
 
     return handle
 
@@ -116,7 +119,7 @@ def start_added_totals(
     write = _on_class_batch(out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = sinks.read_batch(batch.sparkSession, f"{out_dir}/snapshots", batch_id - 1, SNAPSHOT)
+        before = sinks.read_latest(batch.sparkSession, f"{out_dir}/latest", SNAPSHOT, batch_id - 1)
         now = before.unionByName(prepare(batch)).groupBy("sentiment").agg(F.sum("total").alias("total"))
         write(now, batch_id)
 
@@ -125,16 +128,15 @@ def start_added_totals(
 
 def latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Dense totals after the last batch; five zero rows when no batch ran."""
-    path = f"{out_dir}/running_totals"
-    allb = sinks.read_all(spark, path, TOTALS)
-    last = allb.agg(F.max("batch_id").alias("batch_id"))
-    latest = allb.join(last, "batch_id").select("sentiment", "total")
-    return dense_totals(latest)
+    return dense_totals(sinks.read_latest(spark, f"{out_dir}/latest", SNAPSHOT))
 
 
-def _on_keyed_batch(out_dir: str):
+def _on_keyed_batch(out_dir: str, keys: list[str]):
     def handle(updated: DataFrame, batch_id: int) -> None:
         sinks.write_batch(updated, f"{out_dir}/updates", batch_id)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            merged = keyed_totals(updated.sparkSession, out_dir, keys)
+            sinks.write_latest(merged, f"{out_dir}/merged", batch_id // MERGE_EVERY)
 
     return handle
 
@@ -146,7 +148,7 @@ def start_keyed_totals(
     agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_on_keyed_batch(out_dir))
+        .foreachBatch(_on_keyed_batch(out_dir, keys))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, trigger).start()
@@ -155,7 +157,12 @@ def start_keyed_totals(
 def keyed_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """Current total per key: the value of the last batch that changed it."""
     updates = spark.read.parquet(f"{out_dir}/updates")
-    return updates.groupBy(*keys).agg(F.max_by("total", "batch_id").alias("total"))
+    schema = StructType([*(updates.schema[k] for k in keys), updates.schema["total"]])
+    # The merge before the last one due: a later batch has begun, so it is complete.
+    last = (updates.agg(F.max("batch_id")).first()[0] or 0) // MERGE_EVERY - 1
+    merged = sinks.read_latest(spark, f"{out_dir}/merged", schema, last).withColumn("batch_id", F.lit(-1).cast("bigint"))
+    newer = updates.where(F.col("batch_id") >= (last + 1) * MERGE_EVERY).select(*keys, "total", "batch_id")
+    return newer.unionByName(merged).groupBy(*keys).agg(F.max_by("total", "batch_id").alias("total"))
 
 
 def add_to_totals(counts: DataFrame, path: str, batch_id: int) -> None:

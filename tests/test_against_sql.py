@@ -57,6 +57,15 @@ PAIRS = {
     "chat_sessions": (trends.chat_sessions, trends_sql.CHAT_SESSIONS_SQL),
     "sentiment_alerts": (trends.sentiment_alerts, trends_sql.SENTIMENT_ALERTS_SQL),
     "trending_hashtags": (trends.trending_hashtags, trends_sql.TRENDING_HASHTAGS_SQL),
+    "mood_drivers": (trends.mood_drivers, trends_sql.MOOD_DRIVERS_SQL),
+    "public_escalations": (trends.public_escalations, trends_sql.PUBLIC_ESCALATIONS_SQL),
+    "feed_notices": (feed.feed_notices, feed_sql.FEED_NOTICES_SQL),
+    "topic_source": (chat.topic_source, chat_sql.TOPIC_SOURCE_SQL),
+    "chat_sentiment_backfill": (chat.chat_sentiment_backfill, chat_sql.CHAT_SENTIMENT_BACKFILL_SQL),
+    "scored_message_table": (chat.scored_message_table, chat_sql.SCORED_MESSAGE_TABLE_SQL),
+    "feed_source": (feed.feed_source, feed_sql.FEED_SOURCE_SQL),
+    "feed_status_ingest": (feed.feed_status_ingest, feed_sql.FEED_STATUS_INGEST_SQL),
+    "status_archive_upsert": (maintenance.status_archive_upsert, maintenance_sql.STATUS_ARCHIVE_UPSERT_SQL),
     "reply_threads": (trends.reply_threads, trends_sql.REPLY_THREADS_SQL),
     "totals_report": (chat.totals_report, chat_sql.TOTALS_REPORT_SQL),
     "batch_sink": (chat.batch_sink, chat_sql.BATCH_COUNTS_SQL),

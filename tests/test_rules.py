@@ -1,5 +1,7 @@
 """Golden rows for the scoring, routing and filter rules on made-up input."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from moodstream.functions import statuses as S
@@ -102,7 +104,7 @@ def test_terms_need_all_words_and_never_match_inside_a_word(spark):
     items = spark.createDataFrame(
         [(1, "what a day, good"), (2, "we WIN"), (3, "good")], "id INT, text STRING"
     ).select("id", F.array_distinct(T.words(F.col("text"))).alias("words"))
-    pairs = FL.match_terms(items, ["id"], "words", FL.exploded_terms(terms, ["term_id"]), ["term_id"])
+    pairs = FL.match_terms(items, ["id"], "words", FL.term_lookups(terms, ["term_id"]), ["term_id"])
     got = sorted((r["id"], r["term_id"]) for r in pairs.collect())
     assert got == [(1, 1), (2, 2)]
 
@@ -120,3 +122,14 @@ def test_running_totals_across_chunks(spark):
             for b in range(10):
                 acc += (b * 3 + c) % 4
                 assert got[(b, c)] == acc, (chunk, b, c)
+
+
+def test_terms_match_whatever_their_longest_word(spark):
+    r = random.Random(4)
+    words = ["a", "bb", "ccc", "dd", "e"]
+    terms = [(i, " ".join(r.choices(words, k=r.randrange(4)))) for i in range(60)]
+    items = [(i, r.sample(words, r.randrange(5))) for i in range(80)]
+    lookups = FL.term_lookups(spark.createDataFrame(terms, "term_id INT, term STRING"), ["term_id"])
+    got = FL.match_terms(spark.createDataFrame(items, "id INT, words ARRAY<STRING>"), ["id"], "words", lookups, ["term_id"])
+    want = sorted((i, t) for i, own in items for t, term in terms if term and set(term.split()) <= set(own))
+    assert sorted(map(tuple, got.collect())) == want

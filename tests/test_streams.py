@@ -9,7 +9,7 @@ from moodstream.plans import streams
 from moodstream.plans.chat import CHAT_SUBSCRIPTION
 from moodstream.sources import topics
 from moodstream.sources.tables import table
-from moodstream.streaming import sinks
+from moodstream.streaming import sinks, totals
 from moodstream.streaming.positions import count_new_positions
 from moodstream.streaming.sources import folder_stream
 from moodstream.streaming.totals import TOTALS, latest_totals, start_added_totals
@@ -47,8 +47,8 @@ def test_totals_do_not_depend_on_batching_and_never_fall(spark):
     for files, per_trigger in [(1, None), (5, 1)]:
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         _land(spark, f"{root}/landing", rows, files)
-        totals = streams.run_chat_sentiment(spark, f"{root}/landing", _lexicon(spark), f"{root}/out", schema, per_trigger)
-        results.append(sorted((r["sentiment"], r["total"]) for r in totals.collect()))
+        found = streams.run_chat_sentiment(spark, f"{root}/landing", _lexicon(spark), f"{root}/out", schema, per_trigger)
+        results.append(sorted((r["sentiment"], r["total"]) for r in found.collect()))
         history = sinks.read_all(spark, f"{root}/out/running_totals", TOTALS).collect()
         by_class = {}
         for r in sorted(history, key=lambda r: r["batch_id"]):
@@ -107,3 +107,16 @@ def test_all_windows_are_counted_at_the_end(spark, sf_dir):
     records = table(spark, sf_dir, "topic_records").where("timestamp >= '1970-01-01'")
     assert windows.agg(F.sum("n")).first()[0] == topics.subscribe(records, CHAT_SUBSCRIPTION).count()
     assert windows.count() == windows.select("window_start", "sentiment").distinct().count()
+
+
+def test_keyed_totals_after_many_batches_and_merges(spark, monkeypatch):
+    monkeypatch.setattr(totals, "MERGE_EVERY", 2)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([(f"k{i % 4}", i) for i in range(28)], "account STRING, place INT")
+    for i in range(7):
+        df.where(f"place DIV 4 = {i} AND (account != 'k3' OR place < 4)").coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    rows = folder_stream(spark, f"{root}/landing", df.schema, 1)
+    streams.wait_for(totals.start_keyed_totals(rows, ["account"], f"{root}/out", f"{root}/checkpoint", "availableNow"))
+    assert spark.read.parquet(f"{root}/out/merged").select("batch_id").distinct().count() == 2
+    got = {r["account"]: r["total"] for r in totals.keyed_totals(spark, f"{root}/out", ["account"]).collect()}
+    assert got == {"k0": 7, "k1": 7, "k2": 7, "k3": 1}
