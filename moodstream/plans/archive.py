@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodstream.functions import statuses as S
 from moodstream.functions.sentiment import Lexicon
 from moodstream.operators import filters as FL
+from moodstream.operators.cover import greedy_cover
 from moodstream.operators.counts import N_CLASSES
 from moodstream.operators.scoring import score_messages
 from moodstream.session import fresh_dir
@@ -107,6 +108,22 @@ def track_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.groupBy("status_id").agg(F.array_sort(F.collect_set("term_id")).alias("term_ids"))
 
 
+def tracking_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Watch terms in the order in which each adds the most statuses that no earlier one matches."""
+    cur = with_words(current_statuses(spark, base_dir, ["text", "entities"]))
+    pairs = FL.match_terms(cur, ["status_id"], "words", _terms(spark, base_dir), ["term_id"])
+    folder = f"{fresh_dir(spark, 'tracking_plan')}/pairs"
+    pairs.write.parquet(folder)
+    pairs, rows, covered = spark.read.parquet(folder), [], 0
+    for rank, (term_id, added) in enumerate(greedy_cover(spark, pairs), 1):
+        covered += added
+        rows.append((rank, term_id, added, covered))
+    picks = spark.createDataFrame(rows, "rank INT, term_id BIGINT, added BIGINT, covered BIGINT")
+    matches = pairs.groupBy("term_id").agg(F.count(F.lit(1)).alias("matches"))
+    terms = table(spark, base_dir, "watch_terms").select("term_id", "term")
+    return picks.join(matches, "term_id").join(terms, "term_id").select("rank", "term_id", "term", "matches", "added", "covered")
+
+
 def within_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current statuses whose point lies in a valid box, with the box ids."""
     cur = with_point(current_statuses(spark, base_dir, ["coordinates"]))

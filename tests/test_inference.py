@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from moodstream.operators.inference import infer_messages
+from moodstream.plans import inference
 
 
 def _model_factory():
@@ -35,3 +36,10 @@ def test_model_that_cannot_load_fails_the_query(spark):
     df = spark.createDataFrame([(1, "Hello there.")], "id INT, text STRING")
     with pytest.raises(PythonException):
         infer_messages(df, _broken_factory).collect()
+
+
+def test_lexicon_model_of_any_size(spark, sf_dir, monkeypatch):
+    shipped = sorted(inference.model_inference(spark, sf_dir).collect())
+    assert {r["status"] for r in shipped} >= {"ok", "error"}
+    monkeypatch.setattr(inference, "MODEL_LEXICON_LIMIT", 10)
+    assert sorted(inference.model_inference(spark, sf_dir).collect()) == shipped

@@ -9,9 +9,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from moodstream.operators import cover
 from moodstream.operators.sessions import gap_sessions
 from moodstream.operators.threads import find_roots
-from moodstream.plans import trends
+from moodstream.plans import archive, trends
 from moodstream.streaming.positions import add_offsets
 
 START = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
@@ -81,3 +82,23 @@ def test_ranges_hold_what_was_seen(batches):
         seen |= set(batch)
         assert [x for a, b in zip(starts, ends, strict=True) for x in range(a, b)] == sorted(seen)
         assert (starts[1:] > ends[:-1]).all()
+
+
+def test_cover_is_greedy(spark, monkeypatch):
+    monkeypatch.setattr(cover, "ROUND_SETS", 3)
+    r = random.Random(8)
+    sets = {i: {r.randrange(60) for _ in range(r.choice([2, 5, 5, 12, 30]))} for i in range(20)} | {90: {100}, 91: {100}}
+    pairs = spark.createDataFrame([(item, i) for i, items in sets.items() for item in items], "item INT, id BIGINT")
+    want, seen = [], set()
+    while best := max(((len(items - seen), -i) for i, items in sets.items() if items - seen), default=None):
+        want.append((-best[1], best[0]))
+        seen |= sets[-best[1]]
+    assert cover.greedy_cover(spark, pairs) == want
+    assert cover.greedy_cover(spark, pairs.limit(0)) == []
+
+
+def test_tracking_plan_covers_all_tracked_statuses(spark, sf_dir):
+    plan = archive.tracking_plan(spark, sf_dir).orderBy("rank").collect()
+    assert [p["rank"] for p in plan] == list(range(1, len(plan) + 1))
+    assert plan[-1]["covered"] == archive.track_terms(spark, sf_dir).count()
+    assert all(a["added"] >= b["added"] > 0 for a, b in zip(plan, plan[1:], strict=False))
