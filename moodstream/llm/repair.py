@@ -16,17 +16,14 @@ role and text read as one space.  Columns other than ``conv_id``, ``turn``,
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from moodstream.llm.grouped import per_key
 from moodstream.session import fresh_dir
 
 VISIBLE = r"[^\x20\x09-\x0D]"
@@ -135,28 +132,6 @@ def _texts(rows: DataFrame) -> DataFrame:
     return rows.select("conv_id", "turn", *(F.coalesce(F.col(c), F.lit(" ")).alias(c) for c in ("role", "text")))
 
 
-def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
-
-
-def _per_transcript(rows: DataFrame, schema: str, read: Callable[[Any, Iterator[tuple]], Iterable[tuple]]) -> DataFrame:
-    """Rows that ``read`` makes of each transcript's rows, which it gets as a stream, in their order.
-
-    ``rows`` are sorted within partitions, a transcript's rows in one of them.
-    """
-    schema = T.StructType([rows.schema["conv_id"], *T.StructType.fromDDL(schema).fields])
-    kind = to_arrow_schema(schema)
-
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = ((conv_id, *row) for conv_id, own in groupby(_stream(source), itemgetter(0)) for row in read(conv_id, own))
-        while part := list(islice(made, 1000)):
-            columns = [pa.array(c, f.type) for c, f in zip(zip(*part, strict=True), kind, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, kind.names)
-
-    return rows.mapInArrow(batches, schema)
-
-
 def _plan(conv_id: Any, rows: Iterator[tuple]) -> Iterator[tuple]:
     # One letter of each kind per row is all that is held of a transcript.
     roles, faults, first, last, distinct = [], [], None, None, 0
@@ -194,7 +169,7 @@ def plan_repairs(spark: SparkSession, rows: DataFrame) -> DataFrame:
     )
     counts = "gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, cost bigint, audit string"
     folder = f"{fresh_dir(spark, 'repair')}/plans"
-    _per_transcript(marked, counts, _plan).write.parquet(folder)
+    per_key(marked, counts, _plan).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -219,7 +194,7 @@ def repaired_turns(rows: DataFrame, plans: DataFrame) -> DataFrame:
     # Each transcript's audit comes first, then its rows; no transcript is held in memory.
     both = audits.withColumn("kind", F.lit(0)).unionByName(_texts(rows).withColumn("kind", F.lit(1)))
     in_order = both.repartition("conv_id").sortWithinPartitions("conv_id", "kind", "turn", "role", "text")
-    return _per_transcript(in_order.select("conv_id", "role", "text"), "place bigint, role string, text string", _repaired)
+    return per_key(in_order.select("conv_id", "role", "text"), "place bigint, role string, text string", _repaired)
 
 
 def _digest(conv_id: Any, turns: Iterator[tuple]) -> Iterator[tuple]:
@@ -234,4 +209,4 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
 
     ``turns`` come from ``repaired_turns``.  Transcripts without turns have no row.
     """
-    return _per_transcript(turns, "repaired_sha256 string", _digest)
+    return per_key(turns, "repaired_sha256 string", _digest)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict, deque
 from collections.abc import Mapping
 
 import pandas as pd
@@ -25,12 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from moodstream.llm.grouped import per_key
 from moodstream.operators.skew import spread_join
-from moodstream.session import fresh_dir
 
 CALL = ["conv_id", "call_id"]
 REFERENCE = r'\{\s*"\$result"\s*:\s*"([^"]+)"\s*\}'
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list}
+TYPES = {
+    "string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list, "null": type(None)
+}
 
 
 def canonical(value: object) -> str:
@@ -38,42 +41,78 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def _is(value: object, kind: str) -> bool:
+    """Whether a JSON value has a type; truth values are no numbers, and unknown types hold anything."""
+    return isinstance(value, TYPES.get(kind, object)) and (isinstance(value, bool) <= (kind not in ("integer", "number")))
+
+
+def fault(schema: object, value: object, path: str = "", more: bool = True) -> str | None:
+    """The first thing in a value that its JSON schema forbids, or None.
+
+    Understands type (one or a list), enum, required, properties,
+    additionalProperties (``more`` if it is missing) and items, at any depth;
+    other keywords forbid nothing.  A reference to another call's result fits
+    any schema.
+    """
+    if schema is False:
+        return f"unexpected: {path}"
+    if not isinstance(schema, Mapping) or (isinstance(value, dict) and re.fullmatch(REFERENCE, json.dumps(value))):
+        return None
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, k) for k in kinds):
+        return f"not {' or '.join(kinds)}: {path}"
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
+        return f"no choice: {path}"
+    if isinstance(value, dict):
+        known, rest = schema.get("properties") or {}, schema.get("additionalProperties", more)
+        for name in sorted({*(schema.get("required") or []), *value}):
+            inner = f"{path}.{name}" if path else name
+            if name not in value:
+                return f"missing: {inner}"
+            if found := fault(known.get(name, rest), value[name], inner):
+                return found
+    if isinstance(value, list):
+        return next(filter(None, (fault(schema.get("items"), v, f"{path}[{i}]") for i, v in enumerate(value))), None)
+    return None
+
+
 def problem(schema: Mapping | None, arguments: object) -> str | None:
-    """What is wrong with a call's arguments, or None."""
+    """What is wrong with a call's arguments, or None.  Arguments that the schema doesn't name are wrong unless it allows more."""
     if schema is None:
         return "unknown tool"
-    if not isinstance(arguments, dict):
-        return "arguments are no object"
-    known = schema.get("properties", {})
-    for name in sorted({*schema.get("required", []), *arguments}):
-        if name not in arguments:
-            return f"missing: {name}"
-        if name not in known:
-            return f"unexpected: {name}"
-        value, kind = arguments[name], known[name]["type"]
-        waits = isinstance(value, dict) and re.fullmatch(REFERENCE, json.dumps(value))
-        if not waits and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) != (kind == "boolean")):
-            return f"not {kind}: {name}"
-    return None
+    return fault(schema, arguments, more=False) if isinstance(arguments, dict) else "arguments are no object"
+
 
+def order_calls(needs: dict[str, list[str]]) -> dict[str, int]:
+    """Level of each call: one more than the highest of those it waits for.
 
-def _levels(spark: SparkSession, calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level): one more than the highest level a call waits for.  One round per level."""
-    folder = fresh_dir(spark, "tool_links")
-    waits = calls.select(*CALL, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("needs"))
-    waits.write.parquet(f"{folder}/waits")
-    waits, turn = spark.read.parquet(f"{folder}/waits"), 0
-    calls.select(*CALL).join(waits, CALL, "left_anti").withColumn("level", F.lit(0)).write.parquet(f"{folder}/0")
-    done = spark.read.parquet(f"{folder}/0")
-    while True:
-        met = waits.join(done.select("conv_id", F.col("call_id").alias("needs"), F.lit(True).alias("met")), ["conv_id", "needs"], "left")
-        ready = met.groupBy(*CALL).agg(F.every(F.col("met").isNotNull()).alias("ready")).filter("ready").select(*CALL)
-        turn += 1
-        ready.join(done, CALL, "left_anti").withColumn("level", F.lit(turn)).write.parquet(f"{folder}/{turn}")
-        new = spark.read.parquet(f"{folder}/{turn}")
-        if new.isEmpty():
-            return done
-        done = spark.read.parquet(*(f"{folder}/{i}" for i in range(turn + 1)))
+    Calls that wait for each other, or for one that isn't there, have none.
+    """
+    waiting, used_by = {call: len(own) for call, own in needs.items()}, defaultdict(list)
+    for call, own in needs.items():
+        for other in own:
+            used_by[other].append(call)
+    levels, ready = {}, deque(call for call, n in waiting.items() if not n)
+    while ready:
+        call = ready.popleft()
+        levels[call] = max((levels[other] + 1 for other in needs[call]), default=0)
+        for user in used_by[call]:
+            waiting[user] -= 1
+            if not waiting[user]:
+                ready.append(user)
+    return levels
+
+
+def _levels(calls: DataFrame) -> DataFrame:
+    """(conv_id, call_id, level) of all calls that have a level.
+
+    Each conversation is ordered in one pass over its identifiers; no texts
+    take part.
+    """
+    needs = F.array_distinct(F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(REFERENCE), 1)).alias("needs")
+    narrow = calls.select(*CALL, needs).repartition("conv_id").sortWithinPartitions("conv_id")
+    return per_key(narrow, "call_id string, level int", lambda _, rows: order_calls({call: own for _, call, own in rows}).items())
 
 
 def _split(rows: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +142,7 @@ def link_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, schema
     """
     first, more_calls = _split(calls, ["turn", "tool", "arguments"])
     answers, more_results = _split(results, ["turn", "content"])
-    linked = first.withColumn("is_call", F.lit(True)).join(_levels(spark, first), CALL, "left").join(answers.withColumnRenamed("turn", "answered"), CALL, "full")
+    linked = first.withColumn("is_call", F.lit(True)).join(_levels(first), CALL, "left").join(answers.withColumnRenamed("turn", "answered"), CALL, "full")
     lost = "result without a call"
     ordered = (
         linked.withColumns({"turn": F.coalesce("turn", "answered"), "is_call": F.col("is_call").isNotNull()})
