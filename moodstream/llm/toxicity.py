@@ -39,7 +39,9 @@ FOLDS = 4
 #: Inputs seen in fewer documents of the sample carry no evidence.
 LEAST_DOCUMENTS = 4
 SMOOTHING = 4.0
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+#: Windows that the network reads at once.
+WINDOWS_AT_ONCE = 1024
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -121,8 +123,8 @@ class Model:
         self._table = np.concatenate([self._table, np.stack(found, 1)])
         return [np.fromiter(map(self._known.__getitem__, t), np.int32, len(t)) for t in texts]
 
-    def windows(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All overlapping windows of all texts as (words, windows, inputs), and the first window of each text."""
+    def _places(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Table rows of all words, where each overlapping window starts among them, and the first window of each text."""
         numbers = self._numbers([WORD.findall((t or "").lower()) for t in texts])
         counts = np.array([1 + max(0, -(-(len(n) - WINDOW) // STRIDE)) for n in numbers])
         first = np.cumsum(counts) - counts
@@ -130,44 +132,50 @@ class Model:
         starts = (np.cumsum(counts + 1) - counts - 1) * STRIDE
         for at, n in zip(starts, numbers, strict=True):
             padded[at : at + len(n)] = n
-        begin = np.repeat(starts - first * STRIDE, counts) + np.arange(counts.sum()) * STRIDE
+        return padded, np.repeat(starts - first * STRIDE, counts) + np.arange(counts.sum()) * STRIDE, first
+
+    def windows(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """All overlapping windows of all texts as (words, windows, inputs), and the first window of each text."""
+        padded, begin, first = self._places(texts)
         return self._table[padded[begin + np.arange(WINDOW)[:, None]]], first
 
+    def forget(self) -> None:
+        """Free the memory of words."""
+        self._known, self._table = {}, None
+
     def logits(self, windows: np.ndarray) -> np.ndarray:
-        return np.concatenate([forward(self.weights, windows[:, i : i + 4096])[0] for i in range(0, windows.shape[1], 4096)])
+        return np.concatenate([forward(self.weights, windows[:, i : i + WINDOWS_AT_ONCE])[0] for i in range(0, windows.shape[1], WINDOWS_AT_ONCE)])
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         if self.weights is None:
             return np.full(len(texts), self.share)
         out = []
         for at in range(0, len(texts), 256):
-            windows, first = self.windows(texts[at : at + 256])
-            out.append(np.maximum.reduceat(self.logits(windows), first))
+            padded, begin, first = self._places(texts[at : at + 256])
+            # Windows overlap and are many times the size of their words, so few exist at once.
+            starts = (begin[i : i + WINDOWS_AT_ONCE] for i in range(0, len(begin), WINDOWS_AT_ONCE))
+            logits = [forward(self.weights, self._table[padded[s + np.arange(WINDOW)[:, None]]])[0] for s in starts]
+            out.append(np.maximum.reduceat(np.concatenate(logits), first))
         return _sigmoid(np.concatenate(out).astype(np.float64)) if out else np.zeros(0)
 
 
-def _count(texts: list[str | None], toxic: np.ndarray) -> list[list[Counter]]:
-    """In how many clean and toxic texts each view of a word occurs."""
-    counts = [[Counter(), Counter()] for _ in VIEWS]
+def _count(texts: list[str | None], toxic: np.ndarray, view: slice) -> list[Counter]:
+    """In how many clean and toxic texts each word occurs, cut by a view."""
+    counts = [Counter(), Counter()]
     for text, label in zip(texts, toxic, strict=True):
-        words = set(WORD.findall((text or "").lower()))
-        for of_view, view in zip(counts, VIEWS, strict=True):
-            of_view[label].update({w[view] for w in words})
+        counts[label].update({w[view] for w in set(WORD.findall((text or "").lower()))})
     return counts
 
 
-def _evidence(folds: list[list[list[Counter]]], share: float) -> list[dict[str, float]]:
-    """Smoothed log odds of each view of a word, from the counts of several folds."""
-    out = []
-    for of_view in zip(*folds, strict=True):
-        clean, toxic = (sum((f[label] for f in of_view), Counter()) for label in (0, 1))
-        odds = {
-            k: np.log((toxic[k] + SMOOTHING * share) / (clean[k] + SMOOTHING * (1 - share)) * (1 - share) / share)
-            for k, n in (clean + toxic).items()
-            if n >= LEAST_DOCUMENTS
-        }
-        out.append({k: round(float(v), 3) for k, v in odds.items() if abs(v) > 0.3})
-    return out
+def _odds(folds: list[list[Counter]], share: float) -> dict[str, float]:
+    """Smoothed log odds of each cut word, from the counts of several folds."""
+    clean, toxic = (sum((f[label] for f in folds), Counter()) for label in (0, 1))
+    odds = {
+        k: np.log((toxic[k] + SMOOTHING * share) / (clean[k] + SMOOTHING * (1 - share)) * (1 - share) / share)
+        for k, n in (clean + toxic).items()
+        if n >= LEAST_DOCUMENTS
+    }
+    return {k: round(float(v), 3) for k, v in odds.items() if abs(v) > 0.3}
 
 
 def train(texts: list[str | None], toxic: np.ndarray, rounds: int = ROUNDS, seed: int = 0) -> Model:
@@ -177,17 +185,25 @@ def train(texts: list[str | None], toxic: np.ndarray, rounds: int = ROUNDS, seed
         return Model([{} for _ in VIEWS], None, share)
     # A text's own words would overstate their evidence, so each fold is read with the evidence of the others.
     folds = [slice(i, None, FOLDS) for i in range(FOLDS)]
-    counts = [_count(texts[f], toxic[f]) for f in folds]
-    read = [Model(_evidence(counts[:i] + counts[i + 1 :], share), None, share).windows(texts[f]) for i, f in enumerate(folds) if texts[f]]
+    evidence, of_others = [], [[] for _ in folds]
+    for view in VIEWS:  # one at a time, as counts of all words take much memory
+        counts = [_count(texts[f], toxic[f], view) for f in folds]
+        evidence.append(_odds(counts, share))
+        for i, own in enumerate(of_others):
+            own.append(_odds(counts[:i] + counts[i + 1 :], share))
+    del counts
+    read = [Model(own, None, share).windows(texts[f]) for own, f in zip(of_others, folds, strict=True) if texts[f]]
     sizes = np.cumsum([0] + [x.shape[1] for x, _ in read])
-    windows, first = np.concatenate([x for x, _ in read], 1), np.concatenate([n + at for (_, n), at in zip(read, sizes, strict=False)])
+    first = np.concatenate([n + at for (_, n), at in zip(read, sizes, strict=False)])
+    windows = np.concatenate([x for x, _ in read], 1)
+    del read
     toxic = np.concatenate([toxic[f] for f in folds])
-    model = Model(_evidence(counts, share), start_weights(len(VIEWS), seed=seed), share)
+    model = Model(evidence, start_weights(len(VIEWS), seed=seed), share)
     random, w = np.random.default_rng(seed), model.weights
     w["base"][:] = np.log(share / (1 - share))
     size, pull, turn = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
     # The first round starts from the windows with the most evidence.
-    heat, ends = np.maximum(windows, 0).sum((0, 2)), np.append(first[1:], windows.shape[1])
+    heat, ends = sum(np.maximum(words, 0).sum(1) for words in windows), np.append(first[1:], windows.shape[1])
     batches = max(1, -(-len(first) // BATCH))
     rounds = max(rounds, LEAST_STEPS // batches)
     for i in range(rounds):
@@ -221,5 +237,7 @@ def add_scores(spark: SparkSession, docs: DataFrame, model: Model, name: str = "
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(shared.value.score(texts.tolist()))
+        # The worker lives on and may run other work next.
+        shared.value.forget()
 
     return docs.withColumn(name, score("text"))
