@@ -3,7 +3,10 @@
 An Aho-Corasick automaton over all pieces reads a word once.  At each
 position it names every piece that ends there, and each relaxes the best score
 of the text so far (Viterbi).  The split with the highest sum of piece scores
-wins; of equal splits, the one with the longer last piece.
+wins; of equal splits, the one with the longer last piece.  Scores are log
+probabilities.  A BPE model holds merge ranks instead; as merges are learnt in
+order of frequency, a rank gives the piece's probability by the law of Zipf
+and Mandelbrot: in proportion to 1 / (rank + ``FLATTENED_RANKS``).
 
 Pieces write a space as U+2581.  A literal U+2581 and all characters without a
 piece become byte pieces, so every text comes back exactly.  No space is put
@@ -12,6 +15,7 @@ before a text.  Null texts encode as null, empty ones as no pieces.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from array import array
@@ -25,7 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED_WORDS = 500_000
+#: Words whose pieces a task remembers.
+REMEMBERED_WORDS = 200_000
+#: The most frequent pieces differ less in frequency than their ranks.
+FLATTENED_RANKS = 100
 #: Documents whose ids are held at once.
 SLICE = 256
 
@@ -41,6 +48,13 @@ class _Words(dict):
         return ids
 
 
+def log_probabilities(model: sentencepiece.SentencePieceProcessor) -> list[float]:
+    """Log probability of each piece, up to a constant."""
+    scores = [model.get_score(i) for i in range(model.vocab_size())]
+    ranked = all(score <= 0 and score.is_integer() for score in scores)
+    return [-math.log(FLATTENED_RANKS - score) for score in scores] if ranked else scores
+
+
 class PieceCodec:
     """Encoder and decoder for the pieces of one model file."""
 
@@ -49,7 +63,7 @@ class PieceCodec:
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self._bytes, self._texts, ordinary = {}, [], {}
+        self._bytes, self._texts, ordinary, scores = {}, [], {}, log_probabilities(model)
         for i in range(model.vocab_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -61,7 +75,7 @@ class PieceCodec:
                 text = piece.replace(SPACE, " ")
                 self._texts.append(text.encode())
                 if self._words.fullmatch(text):
-                    ordinary[text] = (i, model.get_score(i))
+                    ordinary[text] = (i, scores[i])
         self._single = {p for p in ordinary if len(p) == 1}
         self._automaton, self._known = ahocorasick.Automaton(), _Words(self._pieces)
         for text, (i, score) in ordinary.items():
@@ -101,9 +115,13 @@ class PieceCodec:
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+            self.forget()
         return np.frombuffer(b"".join(map(self._known.__getitem__, self._words.findall(text))), "<i4")
 
+    def forget(self) -> None:
+        """Free the memory of words."""
+        self._known.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids."""
         lengths = self._lengths[ids]
@@ -124,7 +142,10 @@ def codec(path: str) -> PieceCodec:
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """The documents with ``pieces``: ids (array), n_pieces, ids_crc32 and exact (decoding gives the text back)."""
+    """The documents with ``pieces``: ids (array), n_pieces, ids_crc32 and exact (decoding gives the text back).
+
+    An earlier column ``pieces`` is replaced.
+    """
 
     @F.pandas_udf("ids array<int>, n_pieces bigint, ids_crc32 bigint, exact boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -139,6 +160,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
                     "exact": pd.array([None if i is None else coder.decode(i) == t for i, t in zip(ids, texts, strict=True)], "boolean"),
                 }
             )
+        # The worker lives on and may run other work next.
+        coder.forget()
 
     return docs.withColumn("pieces", encode("text"))
 
