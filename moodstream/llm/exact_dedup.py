@@ -2,9 +2,11 @@
 
 Texts are hashed to 64 bits.  The leading bits of the hash name a bucket: the
 directory starts with one bucket and doubles where a bucket holds more than
-``BUCKET_SIZE`` texts, so each bucket is one range of hashes.  The task that
-owns a bucket chains texts with equal hashes.  Equality is decided on the
-bytes themselves, since texts are grouped as whole strings.
+``BUCKET_SIZE`` hashes, so each bucket is one range of hashes.  The directory is
+built from the hashes alone.  It then sends every text to its bucket, where
+texts are compared as whole strings and those that differ in spite of equal
+hashes are chained.  Copies are merged in the task that reads them before they
+travel, so a text with very many copies fills no bucket.
 
 Null texts count as empty.  Null ids lose against any other id; a group with
 null ids only keeps a null id.  An empty table gives an empty result.
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodstream.operators.columns import unused
 from moodstream.operators.skew import spread_join
 from moodstream.session import fresh_dir
 
@@ -57,20 +60,17 @@ def build_index(spark: SparkSession, docs: DataFrame, bucket_size: int = BUCKET_
     Columns: depth, bucket, hash, chain (place among texts with the same
     hash), text_sha256, n_bytes, keep_id (largest doc_id), group_size.
     """
-    folder = fresh_dir(spark, "exact_dedup")
+    folder, texts = fresh_dir(spark, "exact_dedup"), _fingerprints(docs)
+    texts.select("hash").distinct().write.parquet(f"{folder}/hashes")
+    hashes = spark.read.parquet(f"{folder}/hashes")
+    bits = max(1, (hashes.count() // bucket_size).bit_length() + SPARE_BITS)
     (
-        _fingerprints(docs)
-        .groupBy("hash", "text")
+        texts.withColumn("slot", F.shiftrightunsigned("hash", 64 - bits))
+        .join(directory(hashes, bits, bucket_size), "slot")
+        .groupBy("depth", "bucket", "hash", "text")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("hash", F.sha2("text", 256).alias("text_sha256"), F.octet_length("text").alias("n_bytes"), "keep_id", "group_size")
-        .write.parquet(f"{folder}/entries")
-    )
-    entries = spark.read.parquet(f"{folder}/entries")
-    bits = max(1, (entries.count() // bucket_size).bit_length() + SPARE_BITS)
-    (
-        entries.withColumn("slot", F.shiftrightunsigned("hash", 64 - bits))
-        .join(directory(entries, bits, bucket_size), "slot")
-        .repartition("depth", "bucket")
+        .withColumns({"text_sha256": F.sha2("text", 256), "n_bytes": F.octet_length("text")})
+        .drop("text")
         .withColumn("chain", F.expr("row_number() OVER (PARTITION BY depth, bucket, hash ORDER BY text_sha256)"))
         .select("depth", "bucket", "hash", "chain", "text_sha256", "n_bytes", "keep_id", "group_size")
         .write.parquet(f"{folder}/index")
@@ -92,11 +92,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Rows that repeat both text and doc_id are reduced to one of them.
     """
-    index = build_index(spark, docs).select(
-        F.col("hash").alias("_hash"), F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_keep")
-    )
-    text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = docs.withColumns({"_hash": F.xxhash64(text), "_sha": F.sha2(text, 256)})
-    same = (keyed["_hash"] == index["_hash"]) & (keyed["_sha"] == index["_sha"]) & keyed["doc_id"].eqNullSafe(index["_keep"])
+    index = build_index(spark, docs).select("hash", "text_sha256", "keep_id")
+    text, hashed, sha = F.coalesce(F.col("text"), F.lit("")), unused(docs, "hash"), unused(docs, "sha")
+    keyed = docs.withColumns({hashed: F.xxhash64(text), sha: F.sha2(text, 256)})
+    same = (keyed[hashed] == index["hash"]) & (keyed[sha] == index["text_sha256"]) & keyed["doc_id"].eqNullSafe(index["keep_id"])
     stay = keyed.join(index, same, "left_semi")
-    return stay.dropDuplicates(["_hash", "_sha", "doc_id"]).select(*docs.columns)
+    return stay.dropDuplicates([hashed, sha, "doc_id"]).select(*docs.columns)
