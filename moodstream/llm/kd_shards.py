@@ -8,6 +8,7 @@ is exact enough; the driver only sees one row per node.
 
 Null metadata counts as the lowest value, null text as empty.  Documents with
 equal metadata are told apart by a hash, so no value is too common to split.
+Where whole rows repeat, their places in the input tell them apart.
 """
 
 from __future__ import annotations
@@ -37,15 +38,18 @@ def _points(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         (F.octet_length(text) + OVERHEAD_BYTES).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         *(F.coalesce(F.crc32(F.col(c)), F.lit(0)).alias(f"_{c}") for c in ("lang", "source")),
+        F.monotonically_increasing_id().alias("_place"),
     )
     meta.write.parquet(f"{folder}/meta")
-    meta = spark.read.parquet(f"{folder}/meta")
+    meta, same = spark.read.parquet(f"{folder}/meta"), ["doc_id", "text_crc32", "size"]
+    if not meta.groupBy(*same).count().filter("count > 1").isEmpty():
+        same.append("_place")
     low, high, largest = meta.agg(F.min("doc_id"), F.max("doc_id"), F.max("size")).first()
 
     def coordinate(value: Column) -> Column:
         """A value in [0, 1] as the leading bits, a hash of the row as the rest."""
         lead = F.floor(F.coalesce(value, F.lit(0.0)) * ((1 << VALUE_BITS) - 1)).cast("long")
-        tie = F.shiftrightunsigned(F.xxhash64("doc_id", "text_crc32", "size"), 64 - TIE_BITS)
+        tie = F.shiftrightunsigned(F.xxhash64(*same), 64 - TIE_BITS)
         return F.shiftleft(lead, TIE_BITS) + tie
 
     span = max(1, (high or 0) - (low or 0))

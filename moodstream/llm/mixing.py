@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodstream.operators.columns import unused
 from moodstream.operators.skew import number_rows
 from moodstream.session import fresh_dir
 
@@ -131,11 +132,7 @@ def apply_mix(spark: SparkSession, docs: DataFrame, seed: int = 0) -> DataFrame:
     Rows that agree in doc_id and text share their places in the mix: each
     appears as often as the luckiest of them.
     """
-    copies = (
-        mix(spark, docs, seed)
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-        .agg(F.max("copies").alias("_copies"))
-        .filter("_copies > 0")
-    )
-    same = docs["doc_id"].eqNullSafe(copies["_id"]) & (F.xxhash64(docs["text"]) == copies["_hash"])
-    return docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    copies = mix(spark, docs, seed).groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    times = F.explode(F.sequence(F.lit(1), copies["copies"])).alias(unused(docs, "copy"))
+    return docs.join(copies, same).select(*(docs[c] for c in docs.columns), times).select(*docs.columns)
