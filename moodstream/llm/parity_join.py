@@ -14,9 +14,11 @@ differ in shingles, so a pair whose sketches differ too much cannot link.  Only
 the pairs that remain are compared by their texts.
 
 Texts that meet are first compared with the smallest id of their part only.
-Whatever then lies in one component needs no further comparison; all other
-meetings are compared pair by pair.  Texts with equal sets are one class and
-are compared once.
+Whatever then lies in one component needs no further comparison.  Where a part
+still joins several components, the sketches of its members are compared in
+blocks of bounded size.  First only so many pairs are taken from each block as
+would connect its components if all were links; then all pairs that may link
+and still lie apart.  Texts with equal sets are one class and are compared once.
 
 Null and empty texts have no shingles and link with nothing.  Rows without an
 id link with nothing.  Rows that repeat an id count as one document.
@@ -27,12 +29,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodstream.operators.columns import unused
 from moodstream.operators.components import connected_components
 from moodstream.operators.skew import spread_join
 from moodstream.session import fresh_dir
@@ -43,6 +48,8 @@ BAND_STEPS = 3
 SPARE_PARTS = 1.2
 #: Long enough to tell sets of up to a few thousand shingles apart; larger ones are compared by text.
 SKETCH_BITS = 1024
+#: Members of a part that are compared with each other in one go.
+BLOCK_SETS = 4096
 #: Words end at white space: tab, line breaks, form feed and blank.
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _byte_codes = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
@@ -135,6 +142,60 @@ def _describe(width: int, percent: int):
     return describe
 
 
+def _pairs_in_blocks(met: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs (key, a, b) of sets that share a key, lie in different components and whose sketches differ little enough.
+
+    ``met`` has key, n (members of the key), rep, part, n_shingles and sketch.
+    Members are dealt into blocks.  Every two blocks of a key are compared in a
+    group of their own, so no task holds more than two blocks at once.  Unless
+    ``every`` pair is asked for, a group gives just enough pairs to connect all
+    components that any of its pairs would.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_SETS)
+    own = F.pmod(F.xxhash64("rep"), blocks).alias("own")
+    dealt = met.select("*", own).select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other"))
+    group = ["key", "low", "high"]
+    dealt = dealt.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "rep", "part", "n_shingles", "sketch")
+
+    def near(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.argsort(rows["rep"])
+        rep, part, n, own, sketch = (rows[c][order] for c in ("rep", "part", "n_shingles", "own", "sketch"))
+        lefts, rights, within = [], [], rows["low"][0] == rows["high"][0]
+        for i in range(len(rep) - 1):
+            # Within one block all pairs count, else only those between the two.
+            other = np.flatnonzero((part[i + 1 :] != part[i]) & ((own[i + 1 :] != own[i]) | within)) + i + 1
+            apart = np.bitwise_count(sketch[other] ^ sketch[i]).sum(1, dtype=np.int64)
+            both = n[other] + n[i]
+            close = other[np.maximum(apart, np.abs(n[other] - n[i])) * (100 + percent) <= both * (100 - percent)]
+            if len(close) and not every:
+                joined, first = np.unique(part[close], return_index=True)
+                close = close[first]
+                part[np.isin(part, joined)] = part[i]
+            lefts.append(np.full(len(close), rep[i]))
+            rights.append(rep[close])
+        left = np.concatenate(lefts)
+        return np.full(len(left), rows["key"][0]), left, np.concatenate(rights)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, np.ndarray] | None = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                now = {c: batch.column(c).to_numpy() for c in batch.schema.names if c != "sketch"}
+                now["sketch"] = batch.column("sketch").flatten().to_numpy().reshape(batch.num_rows, -1)
+                held = now if held is None else {c: np.concatenate([held[c], now[c]]) for c in now}
+            if held is None:
+                return
+            size = len(held["key"])
+            starts = np.flatnonzero(np.any([np.diff(held[c]) != 0 for c in group], 0)) + 1
+            ends = np.append(starts, size) if batch is None else starts
+            found = [near({c: v[a:b] for c, v in held.items()}) for a, b in zip(np.append(0, starts), ends, strict=False) if b - a > 1]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["key", "a", "b"])
+            held = {c: v[ends[-1] if len(ends) else 0 :] for c, v in held.items()}
+
+    return dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, "key bigint, a bigint, b bigint")
+
+
 def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest doc_id it reaches over links).
 
@@ -186,22 +247,36 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent
         )
         return spark.read.parquet(f"{folder}/{name}")
 
-    first = verified(meetings.filter("rep > leader").select(F.col("leader").alias("a"), F.col("rep").alias("b")).distinct(), "first")
+    pairs = meetings.filter("rep > leader").select(F.col("leader").alias("a"), F.col("rep").alias("b")).distinct()
+    first = verified(pairs, "first")
     links = first.filter("linked").select("a", "b")
     found = connected_components(spark, links).toDF("rep", "part")
-    placed = meetings.select("key", "rep").join(found, "rep", "left").select("key", "rep", F.coalesce("part", "rep").alias("part"))
-    mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("key")
-    rest = placed.join(mixed, "key")
-    pairs = (
-        rest.toDF("key", "a", "part_a")
-        .join(rest.toDF("key", "b", "part_b"), "key")
-        .filter("a < b AND part_a != part_b")
-        .select("a", "b")
-        .distinct()
-        .join(first.select("a", "b"), ["a", "b"], "left_anti")
-    )
-    links = links.unionByName(verified(pairs, "second").filter("linked").select("a", "b"))
+
+    def mixed(rows: DataFrame, found: DataFrame) -> DataFrame:
+        """Groups of sets that meet in a part and lie in several components: key, n (members), rep, part.
+
+        Texts that share a passage meet in many parts.  A group is named by its
+        members, so it counts once however often they meet.
+        """
+        placed = rows.join(found, "rep", "left").select("key", "rep", F.coalesce("part", "rep").alias("part"))
+        about = {"least": F.min("part"), "most": F.max("part"), "n": F.count(F.lit(1)), "members": F.bit_xor(F.xxhash64("rep"))}
+        placed = placed.select("*", *(f.over(Window.partitionBy("key")).alias(c) for c, f in about.items()))
+        return placed.filter("least < most").select(F.col("members").alias("key"), "n", "rep", "part").distinct()
+
+    mixed(meetings.select("key", "rep"), found).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    _pairs_in_blocks(groups.join(sketches, "rep"), percent, False).write.parquet(f"{folder}/joining")
+    joining = spark.read.parquet(f"{folder}/joining")
+    second = verified(joining.select("a", "b").distinct().join(first.select("a", "b"), ["a", "b"], "left_anti"), "second")
+    links = links.unionByName(second.filter("linked").select("a", "b"))
     found = connected_components(spark, links).toDF("rep", "part")
+    # Where such a pair was no link after all, another one of its part may be.
+    rest = groups.select("key", "rep").join(joining.select("key").distinct(), "key", "left_semi")
+    pairs = _pairs_in_blocks(mixed(rest, found).join(sketches, "rep"), percent, True).select("a", "b").distinct()
+    compared = first.unionByName(second).select("a", "b")
+    third = verified(pairs.join(compared, ["a", "b"], "left_anti"), "third").filter("linked").select("a", "b")
+    if not third.isEmpty():
+        found = connected_components(spark, links.unionByName(third)).toDF("rep", "part")
     parts_of = classes.drop("sketch").join(found, "rep", "left").select(*same_set, F.coalesce("part", "rep").alias("component_id"))
     usable = "n_shingles > 0 AND doc_id IS NOT NULL"
     linked = spread_join(rows.filter(usable), parts_of, same_set, ["doc_id"]).select("doc_id", "n_shingles", "component_id")
@@ -219,9 +294,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, perce
         dropped = link_documents(spark, docs, width, percent).filter("doc_id != component_id").select("doc_id").distinct()
         return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     row = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    name = unused(docs, "row")
     ids = named.select(row.alias("_row"), "doc_id").distinct()
     linked = link_documents(spark, docs.select(row.alias("doc_id"), "text"), width, percent).withColumnRenamed("doc_id", "_row").distinct()
     linked = linked.join(ids, "_row")
     first = linked.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
     dropped = spread_join(linked, first, ["component_id"], ["_row"]).filter("_row != first._row").select("_row")
-    return docs.withColumn("_row", row).join(dropped, "_row", "left_anti").select(*docs.columns)
+    return docs.withColumn(name, row).join(dropped.toDF(name), name, "left_anti").select(*docs.columns)

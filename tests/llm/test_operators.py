@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from moodstream.llm import bitplanes, exact_dedup, kd_shards, mixing, pieces, polytope, tool_links, toxicity
+from moodstream.llm import bitplanes, exact_dedup, kd_shards, mixing, parity_join, pieces, polytope, tool_links, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, hash string"
 
@@ -47,6 +47,15 @@ def test_exact_copies(spark, docs, empty):
     assert exact_dedup.mark_copies(spark, empty).count() == 0
 
 
+def test_texts_lie_in_the_buckets_of_the_directory(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id DIV 2) AS text")
+    index = exact_dedup.build_index(spark, docs, bucket_size=100).collect()
+    assert len(index) == 1500 and {r["group_size"] for r in index} == {2}
+    per_bucket = Counter((r["depth"], r["bucket"]) for r in index)
+    assert len(per_bucket) > 10 and max(per_bucket.values()) <= 100
+    assert all(r["hash"] % (1 << 64) >> (64 - r["depth"]) == r["bucket"] for r in index)
+
+
 def test_full_buckets_split(spark):
     entries = spark.range(2000).selectExpr("xxhash64(id) AS hash")
     rows = exact_dedup.directory(entries, 10, 100).collect()
@@ -124,13 +133,14 @@ def test_best_pieces_match_trying_all_splits():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model, coder = sentencepiece.SentencePieceProcessor(model_file=path), pieces.codec(path)
-    score = {model.id_to_piece(i): model.get_score(i) for i in range(259, model.vocab_size())}
+    scores = pieces.log_probabilities(model)
+    score = {model.id_to_piece(i): scores[i] for i in range(259, model.vocab_size())}
 
     def best(word):
         return max((score[word[:k]] + best(word[k:]) for k in range(1, len(word) + 1) if word[:k] in score), default=0.0) if word else 0.0
 
     for word in ("hello", " the", " tokens", "anation"):
-        assert sum(model.get_score(int(i)) for i in coder.encode(word)) == pytest.approx(best(word.replace(" ", "▁")))
+        assert sum(scores[i] for i in coder.encode(word)) == pytest.approx(best(word.replace(" ", "▁")))
 
 
 def test_embedding_links(spark):
@@ -190,6 +200,35 @@ def test_tool_calls(spark):
     assert rows["a"]["json"] == '{"arguments":{"q":"é"},"id":"a","result":"r","tool":"t"}' and json.loads(rows["b"]["json"])["result"] is None
 
 
+def test_schemas_of_all_kinds():
+    """Schemas and arguments are made up."""
+    inner = {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"], "additionalProperties": False}
+    schema = {"properties": {"any": {}, "maybe": {"type": ["string", "null"]}, "no": {"type": "null"}, "pick": {"enum": ["a", 1]}, "in": inner, "list": {"type": "array", "items": inner}}}
+    cases = {
+        '{"any":[1,{"x":null}],"maybe":null,"no":null,"pick":1,"in":{"n":5},"list":[{"n":1}]}': None,
+        '{"maybe":5}': "not string or null: maybe",
+        '{"no":0}': "not null: no",
+        '{"pick":true}': "no choice: pick",
+        '{"in":{}}': "missing: in.n",
+        '{"in":{"n":true}}': "not integer: in.n",
+        '{"in":{"n":1,"m":2}}': "unexpected: in.m",
+        '{"list":[{"n":1},{"n":"x"}]}': "not integer: list[1].n",
+        '{"list":[{"n":{"$result":"a"}}]}': None,
+        '{"other":1}': "unexpected: other",
+    }
+    assert {text: tool_links.problem(schema, json.loads(text)) for text in cases} == cases
+    assert tool_links.problem({"type": "object", "additionalProperties": {"type": "odd"}}, {"x": 1}) is None
+
+
+def test_a_long_chain_of_calls(spark):
+    """Made-up calls, each using the result of the one before."""
+    chain = [(1, i, f"c{i}", "t", json.dumps({"q": {"$result": f"c{i - 1}"}} if i else {})) for i in range(3000)]
+    calls = spark.createDataFrame(chain, "conv_id long, turn long, call_id string, tool string, arguments string")
+    none = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    got = tool_links.link_calls(spark, calls, none, {"t": {"additionalProperties": True}})
+    assert got.filter("level = turn AND valid").count() == 3000
+
+
 def test_every_turn_of_a_transcript_is_written(spark):
     """Invented turns: a is called three times and answered twice, z was never called, and one call has no identifier."""
     calls = [(1, 2, "a", "t", "{}"), (1, 4, "a", "t", "{}"), (1, 4, "a", "t", "{}"), (1, 6, None, "t", "{}")]
@@ -217,3 +256,29 @@ def test_every_turn_of_a_transcript_is_written(spark):
             (8, "result without a call", '{"id":null,"result":"nameless"}'),
         ]
     )
+
+
+def test_common_words_are_single_pieces():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, text = sentencepiece.SentencePieceProcessor(model_file=path), " the information about international development"
+    assert [model.id_to_piece(int(i)) for i in pieces.codec(path).encode(text)] == [f"▁{word}" for word in text.split()]
+
+
+def test_shards_are_even_when_rows_repeat(spark):
+    rows = [(7, "the same row again", "en", "a")] * 1500 + [(i, f"text {i:04}, as long", "en", "a") for i in range(500)]
+    placed = kd_shards.assign_shards(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 8)
+    sizes = [r["sum(size)"] for r in placed.groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_columns_named_like_those_of_the_operators_survive(spark):
+    names = ["hash", "_hash", "sha", "_sha", "copy", "_copy", "copies", "_copies", "row", "_row", "score", "keep_id", "text_hash", "size", "target", "part"]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names)
+    rows = [(i, f"some words of text {i % 5}", "s", *(f"{n}{i}" for n in names)) for i in range(20)] + [(3, "another text", "s", *names)]
+    table = spark.createDataFrame(rows, schema)
+    for result in (exact_dedup.drop_copies(spark, table), mixing.apply_mix(spark, table), parity_join.drop_near_copies(spark, table)):
+        assert result.columns == table.columns
+        got = result.collect()
+        assert got and set(map(tuple, got)) <= set(rows)

@@ -1,5 +1,6 @@
 import random
 
+from moodstream.llm import parity_join
 from moodstream.llm.parity_join import drop_near_copies, link_documents
 
 
@@ -40,6 +41,16 @@ def test_components_match_brute_force(spark):
         assert got == brute(rows, width, percent)
 
 
+def test_blocks_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(parity_join, "BLOCK_SETS", 3)
+    rows = made_up_rows(2)
+    # A passage that many otherwise different texts share.
+    rows += [(1000 + i, " ".join(f"p{j}" for j in range(60)) + f" x{i // 2} y{i // 2} z{i % 2}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_documents(spark, docs, 3, 95).collect()}
+    assert got == brute(rows, 3, 95)
+
+
 def test_empty_table_null_ids_and_other_columns(spark):
     schema = "doc_id long, text string, key string, rep int"
     assert link_documents(spark, spark.createDataFrame([], schema)).count() == 0

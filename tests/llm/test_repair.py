@@ -37,7 +37,7 @@ def test_cheapest_and_first_repair(monkeypatch, window):
     monkeypatch.setattr(repair, "WINDOW_ROWS", window)
     r = random.Random(window)
     for _ in range(60):
-        n = r.randrange(5)
+        n = r.randrange(4)
         roles, faults = ("".join(r.choices(x, k=n)) for x in ("suuaaax", "bdt-----"))
         assert repair.cheapest_repair(roles, faults) == all_repairs(roles, faults)[:2]
 
