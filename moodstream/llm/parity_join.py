@@ -31,14 +31,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodstream.llm.grouped import per_two_blocks
 from moodstream.operators.columns import unused
 from moodstream.operators.components import connected_components
 from moodstream.operators.skew import spread_join
@@ -163,13 +162,8 @@ def _pairs_in_blocks(met: DataFrame, percent: int, every: bool) -> DataFrame:
     ``every`` pair is asked for, a group gives just enough pairs to connect all
     components that any of its pairs would.
     """
-    blocks = F.ceil(F.col("n") / BLOCK_SETS)
-    own = F.pmod(F.xxhash64("rep"), blocks).alias("own")
-    dealt = met.select("*", own).select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other"))
-    group = ["key", "low", "high"]
-    dealt = dealt.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "rep", "part", "n_shingles", "sketch")
 
-    def near(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def near(rows: dict[str, np.ndarray]) -> list[np.ndarray]:
         order = np.argsort(rows["rep"])
         rep, part, n, own, sketch = (rows[c][order] for c in ("rep", "part", "n_shingles", "own", "sketch"))
         sketch = fold(sketch)
@@ -187,25 +181,10 @@ def _pairs_in_blocks(met: DataFrame, percent: int, every: bool) -> DataFrame:
             lefts.append(np.full(len(close), rep[i]))
             rights.append(rep[close])
         left = np.concatenate(lefts)
-        return np.full(len(left), rows["key"][0]), left, np.concatenate(rights)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, np.ndarray] | None = None
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                now = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in batch.schema.names}
-                held = now if held is None else {c: np.concatenate([held[c], now[c]]) for c in now}
-            if held is None:
-                return
-            size = len(held["key"])
-            starts = np.flatnonzero(np.any([np.diff(held[c]) != 0 for c in group], 0)) + 1
-            ends = np.append(starts, size) if batch is None else starts
-            found = [near({c: v[a:b] for c, v in held.items()}) for a, b in zip(np.append(0, starts), ends, strict=False) if b - a > 1]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["key", "a", "b"])
-            held = {c: v[ends[-1] if len(ends) else 0 :] for c, v in held.items()}
-
-    return dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, "key bigint, a bigint, b bigint")
+        return [np.full(len(left), rows["key"][0]), left, np.concatenate(rights)]
+
+    met = met.select("key", "n", "rep", "part", "n_shingles", "sketch")
+    return per_two_blocks(met, "key", "rep", BLOCK_SETS, "key bigint, a bigint, b bigint", near)
 
 
 def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

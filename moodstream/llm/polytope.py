@@ -3,8 +3,15 @@
 A vector is rotated by random signs and fast Hadamard transforms; its bucket is
 the axis it then lies closest to.  Two rotations name a bucket of one table,
 and several tables are used.  Each vector also enters the buckets of its next
-closest axes (multiprobe), which finds pairs on either side of a border.  Pairs
-that share a bucket are verified by their cosine in double precision.
+closest axes (multiprobe), which finds pairs on either side of a border.
+
+Vectors that share a bucket are compared there by half of their rotated
+coordinates in one byte each.  These never lie further apart than the vectors
+do, so no pair is lost, and hardly any other remains.  Whatever they connect is
+one candidate group.  Each group then meets once with its whole vectors, in
+blocks of bounded size, and all its pairs are verified by their cosine in
+double precision.  Links are counted where they are found, not listed, as
+their number grows with the square of a group.
 
 Vectors that are null, empty or zero, or that hold null or non-finite numbers,
 link with nothing.  Vectors of different length never link.  Equal vectors are
@@ -20,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodstream.llm.grouped import per_two_blocks
 from moodstream.operators.components import connected_components
 from moodstream.operators.skew import spread_join
 from moodstream.session import fresh_dir
@@ -27,8 +35,8 @@ from moodstream.session import fresh_dir
 TABLES = 8
 PROBES = 3
 SEED = 7
-#: Large buckets are compared in squares of so many vectors by so many.
-BLOCK = 256
+#: Large buckets and groups are compared in blocks of so many vectors.
+BLOCK = 1024
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -75,52 +83,103 @@ def _by_width(vectors: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, np.stack(vectors.iloc[at].to_numpy()).astype(np.float64)
 
 
+def shorten(vectors: np.ndarray, seed: int = SEED) -> np.ndarray:
+    """Half of each unit vector's coordinates after a rotation, in steps of 1/127."""
+    n, dims = vectors.shape
+    width = 1 << max(1, (dims - 1).bit_length())
+    turned, random = np.zeros((n, width)), np.random.default_rng([seed, dims, 1])
+    turned[:, :dims] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for _ in range(2):
+        turned = _hadamard(turned * random.choice([-1.0, 1.0], width)) / np.sqrt(width)
+    return np.rint(turned[:, : width // 2] * 127).astype(np.int8)
+
+
 def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at, vectors in _by_width(batch["vector"]):
-            found = buckets(vectors)
-            yield pd.DataFrame({"rep": np.repeat(batch["rep"].to_numpy()[at], found.shape[1]), "bucket": found.reshape(-1)})
-
-
-def link(spark: SparkSession, rows: DataFrame, threshold: float = 0.95) -> tuple[DataFrame, DataFrame]:
-    """Classes of equal vectors (vector, rep, n) and verified links between them (a, b, cosine).
+            found, short = buckets(vectors), [s.tobytes() for s in shorten(vectors)]
+            reps = np.repeat(batch["rep"].to_numpy()[at], found.shape[1])
+            yield pd.DataFrame({"rep": reps, "bucket": found.reshape(-1), "short": np.repeat(np.array(short, object), found.shape[1])})
+
+
+def _first_reached(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it reaches over them."""
+    first, before = np.arange(len(near)), None
+    while before is None or (first != before).any():
+        before = first
+        # The diagonal is set, so argmax finds the first link of each row in this order.
+        order = np.argsort(first, kind="stable")
+        first = first[order[near[:, order].argmax(1)]]
+        first = first[first]
+    return first
+
+
+def _candidates(threshold: float):
+    def connect(rows: dict[str, np.ndarray]) -> list[np.ndarray]:
+        order = np.argsort(rows["rep"])
+        rep = rows["rep"][order]
+        short = np.frombuffer(b"".join(rows["short"][order]), np.int8).reshape(len(rep), -1).astype(np.float32)
+        # Rounding moves two vectors by at most one step in each coordinate.
+        most = (np.sqrt(max(2 - 2 * threshold, 0)) * 127 + np.sqrt(short.shape[1])) ** 2 + 1
+        size = (short * short).sum(1)
+        near = size[:, None] + size - 2 * (short @ short.T) <= most
+        first = _first_reached(near)
+        other = np.flatnonzero(first != np.arange(len(rep)))
+        return [rep[other], rep[first[other]]]
+
+    return connect
+
+
+def _verified(threshold: float):
+    def count(rows: dict[str, np.ndarray]) -> list[np.ndarray]:
+        order = np.argsort(rows["rep"])
+        rep, own, copies = (rows[c][order] for c in ("rep", "own", "copies"))
+        vectors = np.stack(rows["vector"][order]).astype(np.float64)
+        size = (vectors * vectors).sum(1)
+        cosine = vectors @ vectors.T / np.sqrt(size[:, None] * size)
+        near = cosine >= threshold
+        # At the threshold the order of summation decides, so it is the same for all pairs.
+        for i, j in np.argwhere(np.abs(cosine - threshold) < 1e-12):
+            near[i, j] = (vectors[i] * vectors[j]).sum() / np.sqrt(size[i] * size[j]) >= threshold
+        np.fill_diagonal(near, True)
+        first = _first_reached(near)
+        np.fill_diagonal(near, False)
+        if rows["low"][0] != rows["high"][0]:
+            near &= own[:, None] != own
+        return [rep, near @ copies.astype(np.float64), rep[first]]
+
+    return count
+
+
+def link(spark: SparkSession, rows: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """Classes of equal vectors with their links: vector, rep, copies, others, component.
 
     ``rows`` has the columns vec_id and vector (array of floats or doubles), all usable.
-    ``rep`` is the smallest vec_id of a class, and a < b.
+    ``rep`` is the smallest vec_id of a class, ``others`` the number of vectors of
+    other classes that it links with, and ``component`` the smallest vec_id it reaches.
     """
     folder = fresh_dir(spark, "polytope")
-    rows.groupBy("vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/classes")
+    rows.groupBy("vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")).write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    classes.select("rep", "vector").mapInPandas(_hashed, "rep bigint, bucket bigint").distinct().write.parquet(f"{folder}/buckets")
+    classes.select("rep", "vector").mapInPandas(_hashed, "rep bigint, bucket bigint, short binary").write.parquet(f"{folder}/buckets")
     hashed = spark.read.parquet(f"{folder}/buckets")
-    shared = hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = spread_join(hashed, shared, ["bucket"], ["rep"]).select(
-        "bucket", "rep", F.pmod(F.xxhash64("rep"), blocks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    )
-    left = placed.select("bucket", F.col("own").alias("i"), F.col("other").alias("j"), F.col("rep").alias("a"))
-    right = placed.select("bucket", F.col("other").alias("i"), F.col("own").alias("j"), F.col("rep").alias("b"))
-    pairs = left.join(right, ["bucket", "i", "j"]).filter("a < b").select("a", "b").distinct()
-
-    @F.pandas_udf("double")
-    def cosine(x: pd.Series, y: pd.Series) -> pd.Series:
-        out = np.full(len(x), -1.0)
-        same = x.map(len).to_numpy() == y.map(len).to_numpy()
-        kept = np.flatnonzero(same)
-        for at, p in _by_width(x[same]):
-            q = np.stack(y.iloc[kept[at]].to_numpy()).astype(np.float64)
-            out[kept[at]] = (p * q).sum(1) / np.sqrt((p * p).sum(1) * (q * q).sum(1))
-        return pd.Series(out)
-
-    vectors = classes.select("rep", "vector")
-    (
-        pairs.join(vectors.toDF("a", "x"), "a")
-        .join(vectors.toDF("b", "y"), "b")
-        .select("a", "b", cosine("x", "y").alias("cosine"))
-        .filter(F.col("cosine") >= threshold)
-        .write.parquet(f"{folder}/links")
+    # Few buckets can hold more than a block, so every task can know them.
+    large = hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > BLOCK)
+    sized = hashed.join(F.broadcast(large), "bucket", "left").fillna(1, ["n"])
+    met = per_two_blocks(sized, "bucket", "rep", BLOCK, "a bigint, b bigint", _candidates(threshold))
+    groups = connected_components(spark, met).toDF("rep", "part")
+    groups = spread_join(groups, groups.groupBy("part").agg(F.count(F.lit(1)).alias("n")), ["part"], ["rep"])
+    per_two_blocks(
+        classes.join(groups, "rep"), "part", "rep", BLOCK, "rep bigint, others double, first bigint", _verified(threshold)
+    ).write.parquet(f"{folder}/links")
+    found = spark.read.parquet(f"{folder}/links")
+    others = found.groupBy("rep").agg(F.sum("others").cast("bigint").alias("others"))
+    parts = connected_components(spark, found.select("rep", "first")).toDF("rep", "component")
+    return (
+        classes.join(others, "rep", "left")
+        .join(parts, "rep", "left")
+        .select("vector", "rep", "copies", F.coalesce("others", F.lit(0)).alias("others"), F.coalesce("component", "rep").alias("component"))
     )
-    return classes, spark.read.parquet(f"{folder}/links")
 
 
 def near_duplicates(spark: SparkSession, embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -129,16 +188,7 @@ def near_duplicates(spark: SparkSession, embeddings: DataFrame, threshold: float
     fine = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = embeddings.select("vec_id", F.when(F.coalesce(fine, F.lit(False)), F.col("embedding")).alias("vector"))
     usable = rows.filter("vector IS NOT NULL AND vec_id IS NOT NULL")
-    classes, links = link(spark, usable, threshold)
-    sizes = classes.select(F.col("rep").alias("b"), "n")
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    partners = both.join(sizes, "b").groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("others"))
-    parts = connected_components(spark, links.select("a", "b")).withColumnRenamed("node", "rep")
-    facts = (
-        classes.join(partners, "rep", "left")
-        .join(parts, "rep", "left")
-        .select("vector", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component_id"))
-    )
+    facts = link(spark, usable, threshold).select("vector", (F.col("copies") - 1 + F.col("others")).alias("n_links"), F.col("component").alias("component_id"))
     linked = spread_join(usable, facts, ["vector"], ["vec_id"]).select("vec_id", "n_links", "component_id")
     alone = rows.filter("vector IS NULL OR vec_id IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
