@@ -67,16 +67,18 @@ def sentiment_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.groupBy(T.decode_utf8(F.col("key")).alias("account")).agg(*_class_profile())
 
 
-def _message_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    msgs = positions(spark, base_dir, [], CHAT_SUBSCRIPTION)
-    return msgs.select(*POS, F.explode(T.tokens(F.col("text"))).alias("token"))
-
-
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of every token and the number of messages holding it."""
-    per_message = _message_tokens(spark, base_dir).groupBy(*POS, "token").agg(F.count(F.lit(1)).alias("k"))
-    return per_message.groupBy("token").agg(
-        F.sum("k").cast("bigint").alias("n"), F.count(F.lit(1)).alias("messages")
+    """Occurrences of every token and the number of messages holding it.
+
+    A message's tokens are sorted within its row, and the first of equal ones
+    counts the message.  So rows are grouped by token alone, and no task holds
+    the tokens of each message.
+    """
+    msgs = positions(spark, base_dir, [], CHAT_SUBSCRIPTION).select(F.array_sort(T.tokens(F.col("text"))).alias("tokens"))
+    marked = F.zip_with("tokens", F.slice(F.concat(F.array(F.lit(None)), "tokens"), 1, F.size("tokens")),
+                        lambda t, before: F.struct(t.alias("token"), (~t.eqNullSafe(before)).cast("int").alias("first")))
+    return msgs.select(F.explode(marked).alias("t")).groupBy("t.token").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("t.first").alias("messages")
     )
 
 
