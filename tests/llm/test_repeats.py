@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from moodstream.llm import repeats
@@ -70,5 +71,33 @@ def test_common_phrase_fills_no_shard(spark, monkeypatch):
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == brute(rows)
 
 
+def test_texts_move_once(spark):
+    """All steps read the texts where the first exchange has put them."""
+    rows = spark.range(200).selectExpr("id AS doc_id", "repeat(concat('made up text ', id % 50, ' '), 9) AS text")
+    left = remove_repeats(spark, rows)
+    assert sum(r["n_removed"] > 0 for r in left.collect()) == 150
+    plan = left._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 2
+
+
+def test_copies_make_no_route_large():
+    """Made-up texts: 200 copies count as one piece per route, a phrase between different neighbours as many."""
+    r = random.Random(5)
+    noise = lambda n: bytes(r.choice(b"abcdefgh ") for _ in range(n))
+    phrase, copy = b"this phrase stands in all of the documents, ", noise(300)
+    for texts, low, high in ([copy] * 200, 0, 0), ([noise(60) + phrase + noise(60) for _ in range(200)], 100, 199):
+        docs = pd.DataFrame({"bucket": 0, "id": range(200), "named": True, "text_hash": 0, "text": texts})
+        assert low <= max(np.concatenate(list(repeats._list_routes(docs, 1)["more"]))) <= high
+
+
+def test_rows_without_id_and_repeated_ids(spark):
+    """Made-up rows: those without doc_id, and those of one doc_id, take nothing from each other."""
+    text, large = "a made-up line that is a good deal longer than fifty bytes, ", 2**60 + 1
+    rows = [(None, text), (None, text), (large, text), (large, text + "x"), (large + 1, "y" + text)]
+    got = remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"], r["n_spans"]) for r in got)
+    assert found == [(0, 60, 0, 0), (0, 60, 0, 0), (large, 60, 0, 0), (large, 61, 0, 0), (large + 1, 61, 60, 1)]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark, spark.createDataFrame([], "doc_id long, text string, route int")).count() == 0
