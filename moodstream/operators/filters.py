@@ -25,6 +25,13 @@ from moodstream.functions import text as T
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64_000_000
 
+# Most versions, terms and boxes together that are matched inside the row.
+INLINE_RULES = 1_000
+INLINE_LAYOUT = (
+    "ARRAY<STRUCT<since: BIGINT, version_id: BIGINT, terms: ARRAY<ARRAY<STRING>>, "
+    "boxes: ARRAY<STRUCT<west: DOUBLE, south: DOUBLE, east: DOUBLE, north: DOUBLE>>>>"
+)
+
 
 def maybe_broadcast(df: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> DataFrame:
     """``broadcast(df)`` when it has at most so many rows and bytes, else ``df``.
@@ -181,3 +188,35 @@ def match_rule_versions(items: DataFrame, item_keys: list[str], versions: DataFr
         )
         .where(F.col("by_term") | F.col("by_box"))
     )
+
+
+def rule_count(versions: DataFrame) -> Column:
+    """Number of versions, terms and boxes, as an aggregate."""
+    sizes = [F.coalesce(F.array_size(c), F.lit(0)) for c in ("terms", "boxes")]
+    return F.coalesce(F.sum(F.lit(1).cast("bigint") + sizes[0] + sizes[1]), F.lit(0))
+
+
+def inline_rules(versions: DataFrame) -> Column:
+    """The version in force at an item's ``second`` if one of its rules keeps the item, else null.
+
+    For small rule tables (at most ``INLINE_RULES``): all rules become one
+    literal, so the column can be used for one batch after another without a
+    join.  Items have distinct ``words``, a point ``lon``/``lat`` and ``second``,
+    whole seconds since 1970.
+    """
+    terms = F.transform(F.coalesce("terms", F.array().cast("array<string>")), lambda t: F.array_distinct(T.words(t)))
+    boxes = F.filter("boxes", lambda b: S.valid_box(b.west, b.south, b.east, b.north))
+    rows = versions.select(
+        F.unix_micros("effective_from").alias("since"), "version_id",
+        F.filter(terms, lambda words: F.size(words) > 0).alias("terms"), boxes.alias("boxes"),
+    )
+    text = rows.agg(F.to_json(F.array_sort(F.collect_list(F.struct("since", "version_id", "terms", "boxes"))))).first()[0]
+    started = F.filter(F.from_json(F.lit(text), INLINE_LAYOUT), lambda r: r.since <= F.col("second") * 1_000_000)
+
+    def keeps(rule: Column) -> Column:
+        by_term = F.exists(rule.terms, lambda words: F.forall(words, lambda w: F.array_contains("words", w)))
+        by_box = F.exists(rule.boxes, lambda b: S.inside(F.col("lon"), F.col("lat"), b.west, b.south, b.east, b.north))
+        return F.coalesce(by_term, F.lit(False)) | F.coalesce(by_box, F.lit(False))
+
+    kept = F.filter(F.slice(F.reverse(started), 1, 1), keeps)
+    return F.try_element_at(kept, F.lit(1)).version_id
