@@ -18,6 +18,7 @@ by joining exploded tokens against it instead.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,11 +72,6 @@ def token_weights(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _sql_string(value: str) -> str:
-    """A Spark SQL string literal for ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def bucket_of(token: Column, buckets: int) -> Column:
     """0-based hash bucket of a token (Spark's Murmur3 ``hash``)."""
     return F.pmod(F.hash(token), F.lit(buckets))
@@ -106,14 +102,11 @@ class Lexicon:
         while buckets < n:
             buckets *= 2
         rows = weights.select("token", "weight", bucket_of(F.col("token"), buckets).alias("b")).collect()
-        per_bucket: list[list[str]] = [[] for _ in range(buckets)]
+        per_bucket: list[dict[str, int]] = [{} for _ in range(buckets)]
         for r in rows:
-            per_bucket[r["b"]].append(f"{_sql_string(r['token'])}, {int(r['weight'])}")
-        maps = [
-            f"map({', '.join(entries)})" if entries else "cast(map() AS map<string,int>)"
-            for entries in per_bucket
-        ]
-        table = F.expr(f"array({', '.join(maps)})")
+            per_bucket[r["b"]][r["token"]] = int(r["weight"])
+        # One literal, so that a plan with the table stays small and is quick to build.
+        table = F.from_json(F.lit(json.dumps(per_bucket, ensure_ascii=False)), "ARRAY<MAP<STRING, INT>>")
         return cls(weights=weights, inline=table, buckets=buckets)
 
     def weight(self, token: Column) -> Column:

@@ -190,33 +190,33 @@ def match_rule_versions(items: DataFrame, item_keys: list[str], versions: DataFr
     )
 
 
-def rule_count(versions: DataFrame) -> Column:
-    """Number of versions, terms and boxes, as an aggregate."""
-    sizes = [F.coalesce(F.array_size(c), F.lit(0)) for c in ("terms", "boxes")]
-    return F.coalesce(F.sum(F.lit(1).cast("bigint") + sizes[0] + sizes[1]), F.lit(0))
-
-
-def inline_rules(versions: DataFrame) -> Column:
-    """The version in force at an item's ``second`` if one of its rules keeps the item, else null.
-
-    For small rule tables (at most ``INLINE_RULES``): all rules become one
-    literal, so the column can be used for one batch after another without a
-    join.  Items have distinct ``words``, a point ``lon``/``lat`` and ``second``,
-    whole seconds since 1970.
+def inline_rules(versions: DataFrame, second: Column, bound: int = INLINE_RULES) -> Column | None:
+    """The rule version in force at ``second`` if one of its rules keeps the item, as a list of one or none.
+
+    All rules become one literal, so items meet them without a join.  Returns
+    None when there are more than ``bound`` versions, terms and boxes
+    together, or when a version has several rows; use ``match_rule_versions``
+    then.  Items have distinct ``words`` and a point ``lon``/``lat``;
+    ``second`` is in whole seconds since 1970.
     """
     terms = F.transform(F.coalesce("terms", F.array().cast("array<string>")), lambda t: F.array_distinct(T.words(t)))
     boxes = F.filter("boxes", lambda b: S.valid_box(b.west, b.south, b.east, b.north))
-    rows = versions.select(
-        F.unix_micros("effective_from").alias("since"), "version_id",
-        F.filter(terms, lambda words: F.size(words) > 0).alias("terms"), boxes.alias("boxes"),
-    )
-    text = rows.agg(F.to_json(F.array_sort(F.collect_list(F.struct("since", "version_id", "terms", "boxes"))))).first()[0]
-    started = F.filter(F.from_json(F.lit(text), INLINE_LAYOUT), lambda r: r.since <= F.col("second") * 1_000_000)
+    since = F.unix_micros("effective_from").alias("since")
+    rule = F.struct(since, "version_id", F.filter(terms, lambda words: F.size(words) > 0).alias("terms"), boxes.alias("boxes"))
+    size = F.lit(1) + F.coalesce(F.array_size("terms"), F.lit(0)) + F.coalesce(F.array_size("boxes"), F.lit(0))
+    # One bounded fetch: a version that is too large by itself comes without its rules.
+    found = versions.select(since, "version_id", size.alias("size"), F.when(size <= bound, F.to_json(rule)).alias("rule"))
+    rows = found.limit(bound + 1).collect()
+    if sum(r["size"] for r in rows) > bound or len({r["version_id"] for r in rows}) < len(rows):
+        return None
+    dated = (r for r in rows if r["since"] is not None)
+    rows = sorted(dated, key=lambda r: (r["since"], r["version_id"] is not None, r["version_id"]), reverse=True)
+    latest_first = F.from_json(F.lit(f"[{','.join(r['rule'] for r in rows)}]"), INLINE_LAYOUT)
+    in_force = F.slice(F.filter(latest_first, lambda r: r.since <= second * 1_000_000), 1, 1)
 
     def keeps(rule: Column) -> Column:
         by_term = F.exists(rule.terms, lambda words: F.forall(words, lambda w: F.array_contains("words", w)))
         by_box = F.exists(rule.boxes, lambda b: S.inside(F.col("lon"), F.col("lat"), b.west, b.south, b.east, b.north))
-        return F.coalesce(by_term, F.lit(False)) | F.coalesce(by_box, F.lit(False))
+        return rule.version_id.isNotNull() & (F.coalesce(by_term, F.lit(False)) | F.coalesce(by_box, F.lit(False)))
 
-    kept = F.filter(F.slice(F.reverse(started), 1, 1), keeps)
-    return F.try_element_at(kept, F.lit(1)).version_id
+    return F.transform(F.filter(in_force, keeps), lambda r: r.version_id)

@@ -250,23 +250,37 @@ def rules_of_batch(latest: DataFrame, out_dir: str, epoch: int) -> DataFrame:
     return saved
 
 
-@contextmanager
-def filtered_lines(lines: DataFrame, versions: DataFrame) -> Iterator[DataFrame]:
-    """Status lines kept by the rules in force at the start of their second, repeats included.
+def matchable_lines(lines: DataFrame) -> DataFrame:
+    """Non-idle feed lines with what rules compare: batch_id (the second), line_id, kind, text, words, lon, lat.
 
-    Columns: batch_id (the second), line_id, text, version_id.
+    Works on a stream, so that each batch arrives parsed and is parsed once.
     """
-    routed = feed.with_parsed(feed.without_idle(lines)).where(F.col("kind") == "status")
     parsed = F.col("parsed")
     coords = parsed.getField("coordinates").getField("coordinates")
-    items = routed.select(
+    return feed.with_parsed(feed.without_idle(lines)).select(
         "line_id",
         C.batch_id_of("received_at").alias("batch_id"),
+        "kind",
         parsed.getField("text").alias("text"),
         S.match_words(parsed.getField("text"), parsed.getField("entities")).alias("words"),
         S.point_lon(coords).alias("lon"),
         S.point_lat(coords).alias("lat"),
     )
+
+
+@contextmanager
+def filtered_lines(lines: DataFrame, versions: DataFrame) -> Iterator[DataFrame]:
+    """Status lines kept by the rules in force at the start of their second, repeats included.
+
+    ``lines`` is a batch of ``matchable_lines``.  Columns: batch_id (the
+    second), line_id, text, version_id.  Few rules are matched inside the row,
+    many by joins.
+    """
+    items = lines.where((F.col("kind") == "status") & F.col("line_id").isNotNull()).drop("kind")
+    inline = FL.inline_rules(versions, F.col("batch_id"))
+    if inline is not None:
+        yield items.select("batch_id", "line_id", "text", F.explode(inline).alias("version_id"))
+        return
     items = with_rule_version(items, F.timestamp_seconds(F.col("batch_id")), versions).persist()
     # Rows equal in line_id are copies: match each line once, keep repeats after.
     kept = FL.match_rule_versions(items.dropDuplicates(["line_id"]), ["line_id"], versions)
@@ -293,7 +307,7 @@ def live_filter_update(spark: SparkSession, base_dir: str, out_dir: str | None =
     from the next batch.  A retried batch uses the rules it was first run with.
     """
     out_dir = out_dir or fresh_dir(spark, "live_filter_update")
-    lines = table_stream(spark, base_dir, "feed_lines")
+    lines = matchable_lines(table_stream(spark, base_dir, "feed_lines"))
     q = (
         lines.writeStream.foreachBatch(_on_filter_batch(f"{base_dir}/rule_versions.parquet", out_dir))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")

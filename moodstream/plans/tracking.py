@@ -1,14 +1,15 @@
 """Sentiment of the feed's statuses under changing filter rules, kept running.
 
-Two streams work side by side.  The first lands the feed's lines in files of a
-bounded size.  The second takes a few of these files at a time, filters their
-lines by the rules in force when they were received, scores what is kept and
-adds it to the totals of each rule version.  Rules are read anew for every
-batch, so new ones take effect without a restart.
+Several streams work side by side.  The first lands the feed's lines in files
+of a bounded size.  The others share these files: each takes a few at a time,
+filters their lines by the rules in force when they were received, scores what
+is kept and adds it to its own totals of each rule version.  Rules are read
+anew for every batch, so new ones take effect without a restart.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ from moodstream.streaming.totals import add_to_totals
 BATCH_LINES = 10_000
 BATCH_FILES = 8
 
+#: Which landed files each counting stream takes.  A file's name is ``part-<task>-<random UUID>``, and the first digit of
+#: the UUID decides.  An ``out_dir`` can't be continued with other shares.
+SHARES = [f"part-{{?????,??????,???????}}-[{digits}]*" for digits in ("0-3", "4-7", "89ab", "c-f")]
+
 TOTALS = T.StructType().add("version_id", "long").add("sentiment", "integer").add("total", "long")
 
 
@@ -41,20 +46,19 @@ def no_totals(versions: DataFrame) -> DataFrame:
 
 
 def start_tracked_totals(
-    spark: SparkSession, rules_path: str, lexicon: Lexicon, out_dir: str, trigger: str = "1 second"
+    spark: SparkSession, rules_path: str, lexicon: Lexicon, out_dir: str, trigger: str = "1 second", share: int = 0
 ) -> StreamingQuery:
-    """Add the lines landed in ``out_dir/raw`` to the totals per rule version and class in ``out_dir/totals``."""
+    """Add one share of the lines landed in ``out_dir/raw`` to its totals per rule version and class."""
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         versions = lines.sparkSession.read.parquet(rules_path)
         with streams.filtered_lines(lines, versions) as kept:
             scored = score_messages(kept.select("version_id", "text"), lexicon)
             counts = scored.select("version_id", "sentiment", F.lit(1).cast("bigint").alias("total"))
-            counts = counts.unionByName(no_totals(versions)).groupBy("version_id", "sentiment").agg(F.sum("total").alias("total"))
-            add_to_totals(counts, f"{out_dir}/totals", batch_id)
+            add_to_totals(counts.unionByName(no_totals(versions)), f"{out_dir}/totals/{share}", batch_id)
 
-    lines = folder_stream(spark, f"{out_dir}/raw", feed.LINE_SCHEMA, BATCH_FILES)
-    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/_totals")
+    lines = folder_stream(spark, f"{out_dir}/raw", feed.LINE_SCHEMA, BATCH_FILES, SHARES[share])
+    writer = streams.matchable_lines(lines).writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/_totals/{share}")
     return (writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)).start()
 
 
@@ -70,24 +74,23 @@ def run_tracked_feed(
 ) -> None:
     """Track a stream of feed lines until ``stop`` is set; with the trigger ``availableNow``, until all lines are read.
 
-    Both streams start again by themselves after an error, and a later run on
+    All streams start again by themselves after an error, and a later run on
     the same ``out_dir`` goes on where this one ended.
     """
 
     def land() -> StreamingQuery:
         return streams.start_feed_capture(lines, out_dir, trigger, BATCH_LINES // BATCH_FILES)
 
-    def count() -> StreamingQuery:
-        return start_tracked_totals(spark, rules_path, lexicon, out_dir, trigger)
-
-    for together in [[land], [count]] if trigger == "availableNow" else [[land, count]]:
+    counts = [partial(start_tracked_totals, spark, rules_path, lexicon, out_dir, trigger, i) for i in range(len(SHARES))]
+    for together in [[land], counts] if trigger == "availableNow" else [[land, *counts]]:
         supervise(together, stop, pause)
 
 
 def tracked_totals(spark: SparkSession, rules_path: str, out_dir: str) -> DataFrame:
     """Totals after the last batch: version_id, sentiment, total; five rows per rule version."""
-    latest = sinks.read_latest(spark, f"{out_dir}/totals", TOTALS)
-    rows = no_totals(spark.read.parquet(rules_path)).drop("total").join(latest, ["version_id", "sentiment"], "left")
+    latest = [sinks.read_latest(spark, f"{out_dir}/totals/{share}", TOTALS) for share in range(len(SHARES))]
+    totals = reduce(DataFrame.unionByName, latest).groupBy("version_id", "sentiment").agg(F.sum("total").alias("total"))
+    rows = no_totals(spark.read.parquet(rules_path)).drop("total").join(totals, ["version_id", "sentiment"], "left")
     return rows.select("version_id", "sentiment", F.coalesce("total", F.lit(0)).alias("total"))
 
 

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def folder_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every Parquet file under ``path`` (a folder or a glob)."""
+def folder_stream(
+    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None, names: str | None = None
+) -> DataFrame:
+    """Stream every Parquet file under ``path`` (a folder or a glob), or those whose name matches the glob ``names``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if names:
+        reader = reader.option("pathGlobFilter", names)
     return reader.parquet(path)
 
 

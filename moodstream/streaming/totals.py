@@ -168,10 +168,12 @@ def keyed_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFram
 def add_to_totals(counts: DataFrame, path: str, batch_id: int) -> None:
     """Add a batch's counts (keys and ``total``) to those that held before it.
 
-    For totals whose rows are counted inside ``foreachBatch``.  Trying a batch
-    again replaces what it added.
+    For small batches with few keys that are counted inside ``foreachBatch``:
+    keys may repeat in ``counts``, and one task adds them up, since starting
+    more would take longer than the sum.  Trying a batch again replaces what
+    it added.
     """
     keys = [c for c in counts.columns if c != "total"]
     before = sinks.read_latest(counts.sparkSession, path, counts.schema, batch_id - 1)
-    now = before.unionByName(counts).groupBy(*keys).agg(F.sum("total").alias("total"))
+    now = before.unionByName(counts).repartition(1).groupBy(*keys).agg(F.sum("total").alias("total"))
     sinks.write_latest(now, path, batch_id)

@@ -11,7 +11,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from moodstream.functions.sentiment import Lexicon
-from moodstream.plans import feed, tracking
+from moodstream.operators import filters
+from moodstream.plans import feed, streams, tracking
 from moodstream.streaming import supervisor
 from moodstream.streaming.sources import folder_stream
 
@@ -105,6 +106,46 @@ def test_runs_on_with_new_lines_and_new_rules(spark, lexicon):
     assert not run.is_alive()
 
 
+def test_a_batch_takes_few_jobs_and_streams_share_all_lines(spark, lexicon, monkeypatch):
+    monkeypatch.setattr(tracking, "BATCH_LINES", 80)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rules(spark, f"{root}/rules", [(1, 0, ["sun"])])
+    land(spark, f"{root}/feed", [line(i) for i in range(400)])
+    lines = folder_stream(spark, f"{root}/feed", feed.LINE_SCHEMA)
+    streams.wait_for(streams.start_feed_capture(lines, f"{root}/out", "availableNow", 10))
+    seen = 0
+    for share in range(len(tracking.SHARES)):
+        query = tracking.start_tracked_totals(spark, f"{root}/rules", lexicon, f"{root}/out", "availableNow", share)
+        streams.wait_for(query)
+        batches = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+        assert max(batches, default=0) <= 80
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 4 * len(batches)
+        seen += sum(batches)
+    assert seen == 400
+    assert totals(spark, root) == ({(1, 3): 100, (1, 0): 100, (1, 4): 100}, 5)
+
+
+def test_rules_match_alike_inside_the_row_and_by_joins(spark, monkeypatch):
+    texts = ["red sun", "Blue moon", "sun", "nothing", "moon blue sky"]
+    points = [None, [5.0, 5.0], [20.0, 0.0], [10.0, 10.0]]
+    values = [json.dumps({"id": i, "text": texts[i % 5], "coordinates": {"coordinates": points[i % 4]}}) for i in range(60)]
+    lines = [(i // 2, START + datetime.timedelta(seconds=i // 2 * 2), values[i // 2]) for i in range(60)]
+    box = (0.0, 0.0, 10.0, 10.0)
+    versions = [
+        (1, 5, ["red SUN", "?!"], None), (2, 20, None, [box, (9.0, 0.0, -9.0, 9.0)]), (4, 35, ["blue moon"], [box]), (3, 35, ["sun"], []), (5, 50, [], [])
+    ]
+    rows = spark.createDataFrame([(v, START + datetime.timedelta(seconds=s), t, b) for v, s, t, b in versions], RULES)
+    batch = streams.matchable_lines(spark.createDataFrame(lines, feed.LINE_SCHEMA))
+
+    def kept():
+        with streams.filtered_lines(batch, rows) as found:
+            return sorted(found.select("line_id", "version_id").collect())
+
+    inside = kept()
+    monkeypatch.setattr(filters, "inline_rules", lambda *_: None)
+    assert inside == kept() and {v for _, v in inside} == {1, 2, 4}
+
+
 def test_gives_up_after_too_many_failures():
     def broken():
         raise PySparkException("made up for the test")
